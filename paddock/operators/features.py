@@ -139,12 +139,21 @@ def overall_index_expr(d: Column, c: Column, a: Column, v: Column,
                   0.35 * d + 0.35 * c + 0.2 * track + F.least(F.lit(10.0), 0.5 * v))
 
 
-def add_driver_features(e: DataFrame, window: int = ROLLING_WINDOW, form: int = FORM_WINDOW,
-                        min_history: int = MIN_HISTORY) -> DataFrame:
-    """Driver windows (F1-F8) on entrant rows carrying race_date, points, status and ``wet``."""
+def _frames(w: Window, size: int, current: bool):
+    """Frame of the last ``size`` rows ending before (or at, for a state) the current row."""
+    hi = 0 if current else -1
+    return w.rowsBetween(hi - size + 1, hi), w.rowsBetween(Window.unboundedPreceding, hi)
+
+
+def driver_state(e: DataFrame, current: bool, window: int = ROLLING_WINDOW, form: int = FORM_WINDOW) -> DataFrame:
+    """Driver aggregates over the history frame of each row, plus ``_n`` rows counted.
+
+    ``current=False``: frames end one row before the row (its history).
+    ``current=True``: frames end at the row (the state after it), for as-of lookups.
+    """
     w = Window.partitionBy("driver_id").orderBy("race_date", "race_id")
-    pw, pf = w.rowsBetween(-window, -1), w.rowsBetween(-form, -1)
-    prior = w.rowsBetween(Window.unboundedPreceding, -1)
+    pw, prior = _frames(w, window, current)
+    pf, _ = _frames(w, form, current)
     dnf = F.when(_is_in("status", DRIVER_DNF_STATUSES), 1).otherwise(0)
     mech = F.when(_is_in("status", MECHANICAL_DNF_STATUSES), 1).otherwise(0)
     e = e.withColumn("_rn", F.row_number().over(w))
@@ -166,8 +175,16 @@ def add_driver_features(e: DataFrame, window: int = ROLLING_WINDOW, form: int =
         "_wetpts": F.avg(F.when(F.col("wet"), F.col("points"))).over(prior),
     }
     e = e.withColumns(raw)
-    e = _replace_with_first_of_date(e, ["_rn", *raw], ["driver_id"], ["race_id"])
-    n = F.col("_rn") - 1
+    return e.withColumn("_n", F.col("_rn") if current else F.col("_rn") - 1)
+
+
+DRIVER_STATE_COLS = ("_rn", "_n", "_pts5", "_pos5", "_posstd5", "_trend", "_pts3", "_pos3", "_grid3",
+                     "_msstd5", "_msavg5", "_msmin5", "_dnf", "_mech", "_lastdnf", "_wetn", "_wetpts")
+
+
+def driver_features_from_state(e: DataFrame, min_history: int = MIN_HISTORY) -> DataFrame:
+    """F1-F8 from the driver aggregates of a row's history (``_n`` rows, last one numbered ``_n``)."""
+    n = F.col("_n")
     gate = n >= min_history
     out = {
         "rolling_avg_points_5r": F.when(gate, F.col("_pts5")),
@@ -187,48 +204,122 @@ def add_driver_features(e: DataFrame, window: int = ROLLING_WINDOW, form: int =
                                                                     F.col("_posstd5"))),
         "wet_race_experience": F.when(gate, F.coalesce(F.col("_wetn"), F.lit(0))).otherwise(0).cast("int"),
         "wet_race_avg_points": F.when(gate, F.col("_wetpts")),
-        "_driver_history": n,
     }
-    return e.withColumns(out).drop(*raw, "_rn")
+    return e.withColumns(out).drop(*[c for c in DRIVER_STATE_COLS if c in e.columns])
 
 
-def add_track_features(e: DataFrame) -> DataFrame:
-    """Driver-at-circuit history (F12), no minimum."""
+def add_driver_features(e: DataFrame, window: int = ROLLING_WINDOW, form: int = FORM_WINDOW,
+                        min_history: int = MIN_HISTORY) -> DataFrame:
+    """Driver windows (F1-F8) on entrant rows carrying race_date, points, status and ``wet``."""
+    e = driver_state(e, current=False, window=window, form=form)
+    e = _replace_with_first_of_date(e, list(DRIVER_STATE_COLS), ["driver_id"], ["race_id"])
+    # at the first row of a date group, the rows before it are exactly the earlier-dated ones
+    e = e.withColumn("_n", F.col("_rn") - 1)
+    return driver_features_from_state(e, min_history)
+
+
+def track_state(e: DataFrame, current: bool) -> DataFrame:
     w = Window.partitionBy("driver_id", "circuit_id").orderBy("race_date", "race_id")
-    prior = w.rowsBetween(Window.unboundedPreceding, -1)
-    raw = {
+    _, prior = _frames(w, 1, current)
+    return e.withColumns({
         "track_avg_points": F.avg("points").over(prior),
         "track_avg_finish_pos": F.avg("position_order").over(prior),
         "track_best_finish_pos": F.min("position_order").over(prior).cast("int"),
         "track_experience_races": F.count(F.lit(1)).over(prior).cast("int"),
-    }
-    e = e.withColumns(raw)
-    return _replace_with_first_of_date(e, list(raw), ["driver_id", "circuit_id"], ["race_id"])
+    })
 
 
-def add_team_features(e: DataFrame, window: int = ROLLING_WINDOW, min_history: int = MIN_HISTORY) -> DataFrame:
-    """Team windows (F9-F11): the last ``window`` result rows of the constructor before the race."""
+TRACK_COLS = ("track_avg_points", "track_avg_finish_pos", "track_best_finish_pos", "track_experience_races")
+
+
+def add_track_features(e: DataFrame) -> DataFrame:
+    """Driver-at-circuit history (F12), no minimum."""
+    e = track_state(e, current=False)
+    return _replace_with_first_of_date(e, list(TRACK_COLS), ["driver_id", "circuit_id"], ["race_id"])
+
+
+def team_state(e: DataFrame, current: bool, window: int = ROLLING_WINDOW) -> DataFrame:
     w = Window.partitionBy("constructor_id").orderBy("race_date", "race_id", "driver_id")
-    pw = w.rowsBetween(-window, -1)
-    prior = w.rowsBetween(Window.unboundedPreceding, -1)
+    pw, prior = _frames(w, window, current)
     fin = F.when(_is_in("status", TEAM_DNF_STATUSES), 0).otherwise(1)
-    raw = {
+    e = e.withColumns({
         "_trn": F.row_number().over(w),
         "_trows": F.collect_list(F.struct(F.col("race_id"),
                                           F.coalesce(F.col("points"), F.lit(0.0)).cast("double").alias("pts"))).over(pw),
         "_trel": F.avg(fin).over(prior),
-    }
-    e = e.withColumns(raw)
-    e = _replace_with_first_of_date(e, list(raw), ["constructor_id"], ["race_id", "driver_id"])
-    gate = (F.col("_trn") - 1) >= min_history
+    })
+    return e.withColumn("_tn", F.col("_trn") if current else F.col("_trn") - 1)
+
+
+TEAM_STATE_COLS = ("_trn", "_tn", "_trows", "_trel")
+
+
+def team_features_from_state(e: DataFrame, min_history: int = MIN_HISTORY) -> DataFrame:
+    gate = F.col("_tn") >= min_history
     m, s = _mean_std(_race_sums(F.col("_trows")))
     out = {
         "constructor_avg_points_5r": F.when(gate, m),
         "constructor_reliability_score": F.when(gate, F.col("_trel").cast("double")),
         "constructor_performance_index": F.when(gate, constructor_index_expr(m, s)),
-        "_team_history": F.col("_trn") - 1,
     }
-    return e.withColumns(out).drop(*raw)
+    return e.withColumns(out).drop(*[c for c in TEAM_STATE_COLS if c in e.columns])
+
+
+def add_team_features(e: DataFrame, window: int = ROLLING_WINDOW, min_history: int = MIN_HISTORY) -> DataFrame:
+    """Team windows (F9-F11): the last ``window`` result rows of the constructor before the race."""
+    e = team_state(e, current=False, window=window)
+    e = _replace_with_first_of_date(e, list(TEAM_STATE_COLS), ["constructor_id"], ["race_id", "driver_id"])
+    e = e.withColumn("_tn", F.col("_trn") - 1)
+    return team_features_from_state(e, min_history)
+
+
+def _asof(history: DataFrame, probes: DataFrame, partition: list[str], order: list[str],
+          state_cols: list[str]) -> DataFrame:
+    """For each probe row, the state of the latest history row dated strictly before it.
+
+    History and probes are unioned in one window partition, ordered by date
+    with probes first among equal dates; each probe takes the last non-NULL
+    state struct of the rows before it.  No pairs are formed: one sort per
+    partition, linear in its rows.
+    """
+    st = F.struct(*[F.col(c) for c in state_cols])
+    h = history.select(*partition, "race_date", *order, st.alias("_st"), F.lit(1).alias("_kind"))
+    p = probes.select(*partition, "race_date", *order,
+                      F.lit(None).cast(h.schema["_st"].dataType).alias("_st"), F.lit(0).alias("_kind"))
+    w = (Window.partitionBy(*partition).orderBy("race_date", "_kind", *order)
+         .rowsBetween(Window.unboundedPreceding, -1))
+    u = h.unionByName(p).withColumn("_prev", F.last("_st", ignorenulls=True).over(w))
+    return (u.where(F.col("_kind") == 0)
+             .select(*partition, "race_date", *order, *[F.col(f"_prev.{c}").alias(c) for c in state_cols]))
+
+
+def asof_history_features(history: DataFrame, probes: DataFrame, min_history: int = MIN_HISTORY) -> DataFrame:
+    """Driver, team and track features of probe rows from history rows dated strictly earlier.
+
+    ``history``: entrant rows (as from ``entrants`` plus ``wet``).  ``probes``:
+    race_id, driver_id, constructor_id, circuit_id, race_date of the rows to
+    featurize; probes never enter any history.  This is the as-of form of the
+    window features, used for entry lists of races not yet run and to audit
+    the stored features.
+    """
+    keys = ["race_id", "driver_id"]
+    d_state = driver_state(history, current=True)
+    d = _asof(d_state, probes, ["driver_id"], ["race_id"], list(DRIVER_STATE_COLS))
+    d = d.withColumn("_n", F.coalesce(F.col("_n"), F.lit(0)))
+    d = driver_features_from_state(d, min_history).drop("race_date")
+    t_state = team_state(history, current=True)
+    t = _asof(t_state, probes, ["constructor_id"], ["race_id", "driver_id"], list(TEAM_STATE_COLS))
+    t = (t.withColumn("_tn", F.coalesce(F.col("_tn"), F.lit(0)))
+          .withColumn("_trows", F.coalesce(F.col("_trows"), F.array().cast(t.schema["_trows"].dataType))))
+    t = team_features_from_state(t, min_history).drop("race_date", "constructor_id")
+    k_state = track_state(history, current=True)
+    k = _asof(k_state, probes, ["driver_id", "circuit_id"], ["race_id"], list(TRACK_COLS))
+    k = (k.withColumn("track_experience_races", F.coalesce(F.col("track_experience_races"), F.lit(0)))
+          .drop("race_date", "circuit_id"))
+    out = probes.join(d, keys).join(t, keys).join(k, keys)
+    return out.withColumn("overall_strength_index", overall_index_expr(
+        F.col("driver_performance_index"), F.col("constructor_performance_index"),
+        F.col("track_avg_points"), F.col("track_experience_races")))
 
 
 def feature_frame(results: DataFrame, races: DataFrame, drivers: DataFrame, qualifying: DataFrame,
@@ -254,3 +345,22 @@ def feature_table(results: DataFrame, races: DataFrame, drivers: DataFrame, qual
     """race_id, driver_id, constructor_id and the 26 features, one row per entrant."""
     return feature_frame(results, races, drivers, qualifying, weather).select(
         "race_id", "driver_id", "constructor_id", *FEATURES)
+
+
+def training_rows(ff: DataFrame, years: list[int] | None = None) -> DataFrame:
+    """Model rows: keys, year, round, date, targets and the 26 features, oldest race first.
+
+    Targets come from the entrant's own result: is_winner (position 1),
+    is_top3 (position <= 3; NULL gives 0), points; starting_position is grid.
+    """
+    if years is not None:
+        ff = ff.where(F.col("year").isin(list(years)))
+    pos = F.col("position")
+    return (ff.select(
+        "race_id", "driver_id", "year", "round", "race_date",
+        F.col("grid").cast("int").alias("starting_position"),
+        F.when(pos == 1, 1).otherwise(0).alias("is_winner"),
+        F.when(pos <= 3, 1).otherwise(0).alias("is_top3"),
+        F.col("points").cast("double").alias("points"),
+        "constructor_id", *FEATURES)
+        .orderBy("race_date", "race_id", "driver_id"))
