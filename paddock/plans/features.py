@@ -7,15 +7,12 @@ dates, a different formulation from the window plan, so tests can compare.
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators import features as FT
 from paddock.operators import statistics as ST
-from paddock.session import work_dir
+from paddock.session import store_tag, work_dir
 from paddock.sources import sinks
 from paddock.operators.analytics import latest_results, wet_races
 from paddock.operators.cleaning import dedup_keep_last
@@ -361,10 +358,6 @@ def store_columns(df: DataFrame) -> DataFrame:
     return df.withColumns(cols)
 
 
-def _store_tag(root: str) -> str:
-    return hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
-
-
 def write_feature_store(spark: SparkSession, features: DataFrame, path: str, run_ts=None) -> None:
     """Upsert the feature rows by (race_id, driver_id) into a year-partitioned store with audit times."""
     rows = store_columns(features).select("race_id", "driver_id", "constructor_id", "year", *FT.FEATURES)
@@ -375,7 +368,7 @@ def write_feature_store(spark: SparkSession, features: DataFrame, path: str, run
 def feature_store_write(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Compute and store the feature table (idempotent upsert); return the stored rows."""
     t = Tables(spark, root)
-    path = store or work_dir(spark, "feature_store", _store_tag(root))
+    path = store or work_dir(spark, "feature_store", store_tag(root))
     ff = FT.feature_frame(t.results, t.races, t.drivers, t.qualifying, t.weather)
     write_feature_store(spark, ff, path)
     return spark.read.parquet(path).select(

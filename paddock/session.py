@@ -8,6 +8,7 @@ local session with no setting gets a fresh folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -69,3 +70,8 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A new, unique folder below the shared root (one per run)."""
     return work_dir(spark, *parts, uuid.uuid4().hex[:12])
+
+
+def store_tag(root: str) -> str:
+    """Short stable tag of a source store path, so outputs of different stores never mix."""
+    return hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
