@@ -72,6 +72,19 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
     return work_dir(spark, *parts, uuid.uuid4().hex[:12])
 
 
+FORMAT_VERSION = "1"
+
+
 def store_tag(root: str) -> str:
-    """Short stable tag of a source store path, so outputs of different stores never mix."""
-    return hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
+    """Short tag of a source store: its path, and the names, sizes and times of its files.
+
+    Outputs derived from a store (split tables, registered models) live under
+    this tag, so a changed store, or a new output format, never reuses them.
+    """
+    h = hashlib.sha1(f"{FORMAT_VERSION}:{os.path.abspath(root)}".encode())
+    if os.path.isdir(root):
+        for dirpath, _, files in sorted(os.walk(root)):
+            for name in sorted(files):
+                st = os.stat(os.path.join(dirpath, name))
+                h.update(f"{dirpath}/{name}:{st.st_size}:{st.st_mtime_ns}".encode())
+    return h.hexdigest()[:12]

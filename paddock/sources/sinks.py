@@ -24,6 +24,10 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    return _exists(spark, path)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a written Parquet table."""
     return _exists(spark, os.path.join(path, "_SUCCESS")) or (
