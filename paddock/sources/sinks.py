@@ -42,7 +42,7 @@ def _has_parquet(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def _remove_own(spark: SparkSession, path: str) -> None:
+def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this module created in the same run."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -72,6 +72,17 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, path: str, partitio
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
 
 
+def null_safe_anti(new: DataFrame, old: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """Rows of ``new`` with no row of ``old`` equal on ``cols`` (all columns by default), NULL equal to NULL."""
+    cols = list(cols or new.columns)
+    o = old.select(*[F.col(c).alias(f"_o_{c}") for c in cols])
+    cond = None
+    for c in cols:
+        e = F.col(c).eqNullSafe(F.col(f"_o_{c}"))
+        cond = e if cond is None else cond & e
+    return new.join(o, cond, "left_anti")
+
+
 def merge_by_key(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
     """Rows of ``new`` replace rows of ``old`` with the same key; other old rows stay."""
     return old.join(new.select(*key), list(key), "left_anti").unionByName(new, allowMissingColumns=True)
@@ -107,7 +118,7 @@ def upsert(spark: SparkSession, new: DataFrame, path: str, key: Sequence[str], p
     merged = merge_by_key(old_touched, new, key).select(*old.columns)
     staged, staged_path = stage(spark, merged, os.path.dirname(path.rstrip("/")) or path, partition_by)
     overwrite_partitions(spark, staged, path, partition_by)
-    _remove_own(spark, staged_path)
+    remove_own(spark, staged_path)
 
 
 def stamp_audit(old: DataFrame, new: DataFrame, key: Sequence[str], compared: Sequence[str], run_ts) -> DataFrame:
