@@ -15,24 +15,25 @@ from pyspark.sql import functions as F
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair of distinct columns, NULLs dropped pairwise.
 
-    ``regr_sxy / sqrt(regr_sxx * regr_syy)`` over the rows where both are
-    non-NULL; NULL with fewer than two such rows or a constant side.
+    Each row is unfolded into one (pair, y, x) row per unordered pair inside
+    the scan stage, and ``groupBy(pair)`` aggregates them with partial
+    aggregation, so only one small buffer per pair and task is shuffled.  The
+    coefficient is ``regr_sxy / sqrt(regr_sxx * regr_syy)`` over the rows where
+    both are non-NULL; NULL with fewer than two such rows or a constant side.
     """
     cols = list(cols)
-    aggs, pairs = [], []
-    for i, a in enumerate(cols):
-        for b in cols[i + 1:]:
-            ya, xb = F.col(a).cast("double"), F.col(b).cast("double")
-            name = f"_c{len(pairs)}"
-            den = F.sqrt(F.regr_sxx(ya, xb) * F.regr_syy(ya, xb))
-            aggs.append(F.try_divide(F.regr_sxy(ya, xb), den).alias(name))
-            pairs.append((a, b, name))
-    one = df.agg(*aggs)
-    rows = []
-    for a, b, name in pairs:
-        rows.append(F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), F.col(name).alias("corr")))
-        rows.append(F.struct(F.lit(b).alias("feature_a"), F.lit(a).alias("feature_b"), F.col(name).alias("corr")))
-    return one.select(F.inline(F.array(*rows)))
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
+    spark = df.sparkSession
+    long = df.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("pair"), F.col(a).cast("double").alias("y"), F.col(b).cast("double").alias("x"))
+        for i, (a, b) in enumerate(pairs)])))
+    y, x = F.col("y"), F.col("x")
+    corr = long.groupBy("pair").agg(
+        F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))).alias("corr"))
+    names = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pairs)] +
+                                  [(i, b, a) for i, (a, b) in enumerate(pairs)],
+                                  "pair int, feature_a string, feature_b string")
+    return names.join(corr, "pair", "left").select("feature_a", "feature_b", "corr")
 
 
 def histogram(df: DataFrame, cols: Sequence[str], bins: int = 50, name_col: str = "feature") -> DataFrame:
