@@ -98,7 +98,8 @@ RESULTS_RACE_MEDIAN_COLUMNS = ("position", "position_order", "laps", "fastest_la
 def clean_results_frame(results: DataFrame) -> DataFrame:
     """De-duplicate, then fill by the results preset; present values never change."""
     cols = ["grid", "position", "position_order", "laps", "milliseconds", "fastest_lap_speed", "points", "status"]
-    r = latest_results(results, cols)
+    # one shuffle by race: keep-last, the per-race and the per-(race, driver) medians all reuse it
+    r = latest_results(results.select("result_id", "race_id", "driver_id", *cols).repartition("race_id"), cols)
     r = C.impute_median(r, ["grid"])
     for c in RESULTS_RACE_MEDIAN_COLUMNS:
         r = C.impute_group_median(r, c, ["race_id"])
@@ -153,8 +154,9 @@ FROM g1"""
 
 
 def clean_lap_times_frame(laps: DataFrame) -> DataFrame:
+    # one shuffle by (race, driver): keep-last, forward fill and the group median reuse it
     l = C.standardize_lap_times(laps.select("lap_time_id", "race_id", "driver_id", "lap", "position",
-                                            "time", "milliseconds"))
+                                            "time", "milliseconds").repartition("race_id", "driver_id"))
     l = C.dedup_keep_last(l, ["race_id", "driver_id", "lap"], ["lap_time_id"])
     l = C.forward_fill(l, "position", ["race_id", "driver_id"], ["lap"])
     l = C.impute_group_median(l, "milliseconds", ["race_id", "driver_id"])

@@ -422,9 +422,15 @@ def leakage_audit(spark: SparkSession, root: str, rel_tol: float = 1e-9) -> Data
     again = FT.asof_history_features(hist, probes)
     q = FT.qualifying_features(FT.chosen_qualifying(t.qualifying))
     again = again.join(q, KEY, "left")
-    a = stored.select(*KEY, *[F.col(f).cast("double").alias(f) for f in FT.FEATURES])
-    b = again.select(*KEY, *[F.col(f).cast("double").alias(f"_r_{f}") for f in FT.FEATURES])
-    j = a.join(b, KEY, "full")
+    # Both sides are written once before they are compared: each is computed a single time, and the
+    # two window plans over the same input never meet in one query (where reusing one side's
+    # exchange for the other gave wrong counts).
+    audit_dir = work_dir(spark, "audit", store_tag(root))
+    sinks.write_parquet(stored.select(*KEY, *[F.col(f).cast("double").alias(f) for f in FT.FEATURES]),
+                        f"{audit_dir}/stored")
+    sinks.write_parquet(again.select(*KEY, *[F.col(f).cast("double").alias(f"_r_{f}") for f in FT.FEATURES]),
+                        f"{audit_dir}/recomputed")
+    j = spark.read.parquet(f"{audit_dir}/stored").join(spark.read.parquet(f"{audit_dir}/recomputed"), KEY, "full")
     aggs = []
     for f in FT.FEATURES:
         x, y = F.col(f), F.col(f"_r_{f}")
