@@ -335,3 +335,112 @@ def log_odds(spark: SparkSession, root: str) -> DataFrame:
     model, _ = _boosted_winner(spark, root)
     out = model.transform(scoring_rows(spark, root))
     return out.select(*KEY, (F.lit(LOG_ODDS_SCALE) * MD.margin(out)).alias("log_odds"))
+
+
+# Configured search grids: forest trees, depth (None = unlimited), minimum rows to split;
+# boosting rounds, depth, learning rate, row subsample.
+FOREST_GRID = {"numTrees": (100, 200), "maxDepth": (10, 20, None), "minSplit": (2, 5)}
+BOOSTING_GRID = {"maxIter": (100, 200), "maxDepth": (3, 6, 9), "stepSize": (0.01, 0.1), "subsamplingRate": (0.8, 1.0)}
+VALIDATION_SHARE = 0.1
+
+
+def validation_split(split: DataFrame, share: float = VALIDATION_SHARE) -> tuple[DataFrame, DataFrame]:
+    """The train rows cut in time: the last ``share`` of them (by split order) validate, the rest fit."""
+    train = split.where(F.col("split") == "train")
+    n = train.agg(F.count(F.lit(1))).scalar()
+    cut = F.floor(n * F.lit(1 - share))
+    return train.where(F.col("row_number") <= cut), train.where(F.col("row_number") > cut)
+
+
+def _forest_params(g: dict) -> dict:
+    return {"numTrees": g["numTrees"], "maxDepth": 30 if g["maxDepth"] is None else g["maxDepth"],
+            "minInstancesPerNode": 1 if g["minSplit"] <= 2 else 2}
+
+
+def _grid(grid: dict) -> list[dict]:
+    keys = list(grid)
+    out = [{}]
+    for k in keys:
+        out = [dict(o, **{k: v}) for o in out for v in grid[k]]
+    return out
+
+
+def _validation_auc(scored: DataFrame, target: str) -> float | None:
+    return E.auc_value(scored.select(F.col(target).alias("y"), "p"), "y", "p")
+
+
+def _prefix_aucs(spark: SparkSession, model: PipelineModel, path: str, valid: DataFrame, target: str,
+                 rounds: list[int]) -> dict[int, float | None]:
+    """AUC of the boosted model truncated to each round count (its first k trees)."""
+    est = model.stages[-1]
+    trees = XP.read_trees(spark, f"{path}/stages/{len(model.stages) - 1}_{est.uid}", est.treeWeights)
+    prepared = PipelineModel(stages=model.stages[:-1]).transform(valid)
+    x = prepared.select(F.col(target).alias("y"), vector_to_array("features").alias("x"))
+    bc = spark.sparkContext.broadcast(trees)
+
+    def margins(batches):
+        import numpy as np
+        import pandas as pd
+        ts = bc.value
+        for pdf in batches:
+            xs = np.vstack(pdf["x"].to_numpy()) if len(pdf) else np.zeros((0, 1))
+            out = {"y": pdf["y"].to_numpy()}
+            acc = np.zeros(len(pdf))
+            done = 0
+            for k in sorted(rounds):
+                for t in ts[done:k]:
+                    acc = acc + t.weight * t.predict(xs)
+                done = k
+                out[f"m{k}"] = acc.copy()
+            yield pd.DataFrame(out)
+
+    schema = "y int, " + ", ".join(f"m{k} double" for k in sorted(rounds))
+    scored = x.mapInPandas(margins, schema)
+    return {k: E.auc_value(scored.select("y", F.col(f"m{k}").alias("p")), "y", "p") for k in rounds}
+
+
+def tune_models(spark: SparkSession, root: str, forest_grid: dict | None = None, boosting_grid: dict | None = None,
+                parallelism: int = 8) -> DataFrame:
+    """Pick forest and boosting settings per classification target on a chronological validation slice.
+
+    Test rows are never read.  Boosted models are fitted once per (depth, rate,
+    subsample) at the largest round count; smaller round counts are scored on
+    the first trees of that model, which is the model a shorter run fits.
+    """
+    forest_grid = forest_grid or FOREST_GRID
+    boosting_grid = boosting_grid or BOOSTING_GRID
+    split = persisted_split(spark, root)
+    fit_rows, valid = validation_split(split)
+    prep = MD.fit_preparation(fit_rows)
+    tune_dir = _model_dir(spark, root, "tuning", _version())
+    rounds = sorted(boosting_grid["maxIter"])
+    jobs = []
+    for target in MD.CLASS_TARGETS:
+        for g in _grid(forest_grid):
+            jobs.append(("random_forest", target, g, _forest_params(g)))
+        other = {k: v for k, v in boosting_grid.items() if k != "maxIter"}
+        for g in _grid(other):
+            jobs.append(("boosted_trees", target, g, dict(g, maxIter=rounds[-1])))
+
+    def run(job):
+        family, target, g, params = job
+        weight, n = MD.weight_column(fit_rows, target, family)
+        model = MD.build_pipeline(prep, MD.estimator(family, target, n, params)).fit(
+            MD.model_frame(fit_rows, target, weight))
+        if family == "random_forest":
+            return [(family, target, g, _validation_auc(MD.score(model, valid, target), target))]
+        path = f"{tune_dir}/{target}-{'-'.join(str(v) for v in g.values())}"
+        model.write().overwrite().save(path)
+        aucs = _prefix_aucs(spark, model, path, valid, target, rounds)
+        return [(family, target, dict(g, maxIter=k), aucs[k]) for k in rounds]
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = [r for rs in pool.map(run, jobs) for r in rs]
+    best = {}
+    for family, target, g, auc in results:
+        key = (family, target)
+        score = -1.0 if auc is None else auc
+        if key not in best or score > best[key][1]:
+            best[key] = (g, score, auc)
+    rows = [(f, t, json.dumps(g, sort_keys=True), auc) for (f, t), (g, _, auc) in sorted(best.items())]
+    return spark.createDataFrame(rows, "family string, target string, params string, validation_auc double")

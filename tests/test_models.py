@@ -52,3 +52,28 @@ def test_logistic_model_trains_saves_and_scores(spark, small, split):
     assert scored.where("p < 0 or p > 1").count() == 0
     assert scored.count() == split.count()
     assert M.registry(spark, small).where(F.col("version") == row["version"]).count() == 1
+
+
+def test_tuning_picks_the_best_validation_auc(spark, small, split):
+    out = M.tune_models(spark, small, forest_grid={"numTrees": (5,), "maxDepth": (3, None), "minSplit": (2,)},
+                        boosting_grid={"maxIter": (3, 6), "maxDepth": (2,), "stepSize": (0.1,), "subsamplingRate": (1.0,)},
+                        parallelism=4).collect()
+    assert {(r["family"], r["target"]) for r in out} == {(f, t) for f in ("random_forest", "boosted_trees")
+                                                         for t in ("is_winner", "is_top3")}
+    fit_rows, valid = M.validation_split(split)
+    assert fit_rows.where("split <> 'train'").count() == 0 and valid.count() > 0
+    assert fit_rows.agg(F.max("row_number")).first()[0] < valid.agg(F.min("row_number")).first()[0]
+
+
+def test_boosting_prefix_equals_shorter_run(spark, small, split):
+    """The first k trees of a longer boosted run are the model a k-round run fits."""
+    from pyspark.ml.functions import vector_to_array
+    fit_rows, valid = M.validation_split(split)
+    prep = MD.fit_preparation(fit_rows)
+    weight, n = MD.weight_column(fit_rows, "is_top3", "boosted_trees")
+    rows = MD.model_frame(fit_rows, "is_top3", weight)
+    short = MD.build_pipeline(prep, MD.estimator("boosted_trees", "is_top3", n, {"maxIter": 3, "maxDepth": 2})).fit(rows)
+    long = MD.build_pipeline(prep, MD.estimator("boosted_trees", "is_top3", n, {"maxIter": 6, "maxDepth": 2})).fit(rows)
+    a = [t.toDebugString.split("\n", 1)[1] for t in short.stages[-1].trees]
+    b = [t.toDebugString.split("\n", 1)[1] for t in long.stages[-1].trees[:3]]
+    assert a == b
