@@ -132,8 +132,10 @@ def estimator(family: str, target: str, n_train: float, params: dict | None = No
         if family == "linear_regression":
             return LinearRegression(featuresCol="features", labelCol="label", regParam=0.0, elasticNetParam=0.0,
                                     standardization=False)
+        # deep trees: cache node ids per row (checkpointed to the shared folder) and group more nodes per pass
         return RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=p.get("numTrees", 100),
-                                     maxDepth=p.get("maxDepth", 30), featureSubsetStrategy="all", seed=SEED)
+                                     maxDepth=p.get("maxDepth", 30), featureSubsetStrategy="all", seed=SEED,
+                                     cacheNodeIds=True, maxMemoryInMB=1024)
     if family == "logistic_regression":
         # L2 of strength 1 on a weighted sum of losses: regParam = 1 / total weight (= n when balanced)
         return LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
@@ -142,7 +144,8 @@ def estimator(family: str, target: str, n_train: float, params: dict | None = No
     if family == "random_forest":
         return RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="weight",
                                       numTrees=p.get("numTrees", 100), maxDepth=p.get("maxDepth", 10),
-                                      minInstancesPerNode=p.get("minInstancesPerNode", 2), seed=SEED)
+                                      minInstancesPerNode=p.get("minInstancesPerNode", 2), seed=SEED,
+                                      cacheNodeIds=True, maxMemoryInMB=512)
     if family == "boosted_trees":
         return GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight",
                              maxIter=p.get("maxIter", 100), maxDepth=p.get("maxDepth", 6),
