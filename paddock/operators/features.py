@@ -60,13 +60,8 @@ ENTRANT_COLS = ("constructor_id", "grid", "position", "position_order", "points"
 
 
 def entrants(results: DataFrame, races: DataFrame, drivers: DataFrame) -> DataFrame:
-    """Results (latest row per race and driver) joined to races and known drivers.
-
-    Results are hash-partitioned by driver once: the keep-last aggregate on
-    (race_id, driver_id) and the driver windows downstream both reuse that
-    partitioning, so the fact table is shuffled once instead of twice.
-    """
-    r = latest_results(results.select("result_id", "race_id", "driver_id", *ENTRANT_COLS).repartition("driver_id"),
+    """Results (latest row per race and driver) joined to races and known drivers."""
+    r = latest_results(results.select("result_id", "race_id", "driver_id", *ENTRANT_COLS),
                        list(ENTRANT_COLS))
     ra = races.select("race_id", F.col("date").alias("race_date"), "circuit_id", "year", "round")
     return (r.join(ra, "race_id")
@@ -75,9 +70,8 @@ def entrants(results: DataFrame, races: DataFrame, drivers: DataFrame) -> DataFr
 
 def chosen_qualifying(qualifying: DataFrame) -> DataFrame:
     """The latest qualifying row per (race_id, driver_id), with q3 in milliseconds and the race's pole."""
-    # one shuffle by race: the keep-last aggregate and the per-race pole window share it
     q = dedup_keep_last(qualifying.select("qualify_id", "race_id", "driver_id", "constructor_id",
-                                          "position", "q3").repartition("race_id"),
+                                          "position", "q3"),
                         ["race_id", "driver_id"], ["qualify_id"])
     q = q.withColumn("q3_ms", lap_time_ms(F.col("q3")))
     return q.withColumn("pole_ms", F.min("q3_ms").over(Window.partitionBy("race_id")))
