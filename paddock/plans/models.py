@@ -231,9 +231,12 @@ def compare_models(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scoring_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Every entrant with a feature row, with the model inputs."""
-    t = Tables(spark, root)
-    return FT.training_rows(FT.feature_frame(t.results, t.races, t.drivers, t.qualifying, t.weather))
+    """Every entrant with a feature row, with the model inputs.
+
+    These are the model rows written once per store, so scoring never
+    recomputes the feature windows.
+    """
+    return persisted_split(spark, root).drop("row_number", "split")
 
 
 def score_entries(spark: SparkSession, root: str) -> DataFrame:
