@@ -210,9 +210,13 @@ def driver_features_from_state(e: DataFrame, min_history: int = MIN_HISTORY) ->
 
 
 def add_driver_features(e: DataFrame, window: int = ROLLING_WINDOW, form: int = FORM_WINDOW,
-                        min_history: int = MIN_HISTORY) -> DataFrame:
-    """Driver windows (F1-F8) on entrant rows carrying race_date, points, status and ``wet``."""
-    e = driver_state(e, current=False, window=window, form=form)
+                        min_history: int = MIN_HISTORY, chunked: bool = False) -> DataFrame:
+    """Driver windows (F1-F8) on entrant rows carrying race_date, points, status and ``wet``.
+
+    ``chunked`` windows each driver per season (for stores where one driver holds a large share of rows).
+    """
+    state = driver_state_chunked if chunked else driver_state
+    e = state(e, current=False, window=window, form=form)
     e = _replace_with_first_of_date(e, list(DRIVER_STATE_COLS), ["driver_id"], ["race_id"])
     # at the first row of a date group, the rows before it are exactly the earlier-dated ones
     e = e.withColumn("_n", F.col("_rn") - 1)
@@ -233,9 +237,9 @@ def track_state(e: DataFrame, current: bool) -> DataFrame:
 TRACK_COLS = ("track_avg_points", "track_avg_finish_pos", "track_best_finish_pos", "track_experience_races")
 
 
-def add_track_features(e: DataFrame) -> DataFrame:
+def add_track_features(e: DataFrame, chunked: bool = False) -> DataFrame:
     """Driver-at-circuit history (F12), no minimum."""
-    e = track_state(e, current=False)
+    e = (track_state_chunked if chunked else track_state)(e, current=False)
     return _replace_with_first_of_date(e, list(TRACK_COLS), ["driver_id", "circuit_id"], ["race_id"])
 
 
@@ -266,9 +270,10 @@ def team_features_from_state(e: DataFrame, min_history: int = MIN_HISTORY) -> Da
     return e.withColumns(out).drop(*[c for c in TEAM_STATE_COLS if c in e.columns])
 
 
-def add_team_features(e: DataFrame, window: int = ROLLING_WINDOW, min_history: int = MIN_HISTORY) -> DataFrame:
+def add_team_features(e: DataFrame, window: int = ROLLING_WINDOW, min_history: int = MIN_HISTORY,
+                      chunked: bool = False) -> DataFrame:
     """Team windows (F9-F11): the last ``window`` result rows of the constructor before the race."""
-    e = team_state(e, current=False, window=window)
+    e = (team_state_chunked if chunked else team_state)(e, current=False, window=window)
     e = _replace_with_first_of_date(e, list(TEAM_STATE_COLS), ["constructor_id"], ["race_id", "driver_id"])
     e = e.withColumn("_tn", F.col("_trn") - 1)
     return team_features_from_state(e, min_history)
@@ -323,16 +328,184 @@ def asof_history_features(history: DataFrame, probes: DataFrame, min_history: in
         F.col("track_avg_points"), F.col("track_experience_races")))
 
 
+CHUNK_COL = "_chunk"
+
+
+def default_chunk() -> Column:
+    """Rows of one entity are split per season: a race date never spans two chunks."""
+    return F.year("race_date")
+
+
+def chunked_rows(e: DataFrame, entity: list[str], order: list[str], halo: int, halo_cols: list[str],
+                 totals: dict[str, Column], maxima: dict[str, Column], chunk: Column | None = None) -> DataFrame:
+    """Split each entity's rows into chunks so that no window partition holds a whole entity.
+
+    Returns the rows plus copies of the ``halo`` rows that precede each chunk
+    (flag ``_halo``), keyed by (entity, chunk), with ``_rn`` the row's number
+    within its entity.  For each name in ``totals`` the column ``_off_<name>``
+    is its sum over all earlier chunks; for ``maxima`` (values that may use
+    ``_off_n + _crn``) ``_offmax_<name>`` is the maximum.  The per-chunk
+    tables have one row per (entity, chunk), so a hot entity adds chunks, not
+    a bigger task.
+    """
+    e = e.withColumn(CHUNK_COL, chunk if chunk is not None else default_chunk())
+    part = [*entity, CHUNK_COL]
+    e = e.withColumn("_crn", F.row_number().over(Window.partitionBy(*part).orderBy(*order)))
+    per_chunk = e.groupBy(*part).agg(F.count(F.lit(1)).alias("_cn"),
+                                     *[F.sum(v).alias(f"_t_{k}") for k, v in totals.items()])
+    w_prev = Window.partitionBy(*entity).orderBy(CHUNK_COL).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_chunk.select(
+        *part, "_cn", F.coalesce(F.sum("_cn").over(w_prev), F.lit(0)).alias("_off_n"),
+        *[F.coalesce(F.sum(f"_t_{k}").over(w_prev), F.lit(0)).alias(f"_off_{k}") for k in totals])
+    e = e.join(offsets, part).withColumn("_rn", F.col("_off_n") + F.col("_crn"))
+    if maxima:
+        chunk_max = e.groupBy(*part).agg(*[F.max(v).alias(f"_m_{k}") for k, v in maxima.items()])
+        chunk_max = chunk_max.select(*part, *[F.max(f"_m_{k}").over(w_prev).alias(f"_offmax_{k}") for k in maxima])
+        e = e.join(chunk_max, part)
+    e = e.withColumn("_halo", F.lit(False))
+    if halo <= 0:
+        return e
+    tail = e.where(F.col("_crn") > F.col("_cn") - halo).select(*part, "_crn", "_cn", "_rn", *halo_cols)
+    w_tail = Window.partitionBy(*entity).orderBy("_rn").rowsBetween(-halo, -1)
+    firsts = (tail.withColumn("_prev", F.collect_list(F.struct("_rn", *halo_cols)).over(w_tail))
+              .where(F.col("_crn") == F.greatest(F.col("_cn") - halo + 1, F.lit(1)))
+              .select(*part, F.explode("_prev").alias("_p")))
+    halo_rows = firsts.select(*part, "_p.*").withColumn("_halo", F.lit(True))
+    return e.unionByName(halo_rows, allowMissingColumns=True)
+
+
+def _drop_chunk_columns(c: DataFrame, extra: list[str]) -> DataFrame:
+    drop = [x for x in c.columns if x.startswith(("_in_", "_off_", "_offmax_", "_t_"))]
+    return c.drop(*drop, CHUNK_COL, "_crn", "_cn", "_halo", *extra)
+
+
+def driver_state_chunked(e: DataFrame, current: bool, window: int = ROLLING_WINDOW, form: int = FORM_WINDOW,
+                         chunk: Column | None = None) -> DataFrame:
+    """``driver_state`` computed per (driver, season chunk): the last rows of earlier chunks come in
+    as a halo for the sliding frames, and the unbounded frames add the totals of earlier chunks."""
+    dnf = F.when(_is_in("status", DRIVER_DNF_STATUSES), 1).otherwise(0)
+    mech = F.when(_is_in("status", MECHANICAL_DNF_STATUSES), 1).otherwise(0)
+    wet = F.when(F.col("wet"), 1).otherwise(0)
+    wet_pts = F.when(F.col("wet"), F.col("points"))
+    totals = {"dnf": dnf, "mech": mech, "wet": wet, "wetpts": wet_pts,
+              "wetcnt": F.when(wet_pts.isNotNull(), 1).otherwise(0)}
+    c = chunked_rows(e, ["driver_id"], ["race_date", "race_id"], window,
+                     ["points", "position_order", "grid", "milliseconds"], totals,
+                     {"lastdnf": F.when(dnf == 1, F.col("_off_n") + F.col("_crn"))}, chunk)
+    w = Window.partitionBy("driver_id", CHUNK_COL).orderBy("_rn")
+    pw, _ = _frames(w, window, current)
+    pf, _ = _frames(w, form, current)
+    _, prior = _frames(w, 1, current)
+    own = ~F.col("_halo")
+    c = c.withColumns({
+        "_pts5": F.avg("points").over(pw),
+        "_pos5": F.avg("position_order").over(pw),
+        "_posstd5": F.stddev_samp("position_order").over(pw),
+        "_trend": F.regr_slope(F.col("points"), -F.col("_rn").cast("double")).over(pw),
+        "_pts3": F.avg("points").over(pf),
+        "_pos3": F.avg("position_order").over(pf),
+        "_grid3": F.avg("grid").over(pf),
+        "_msstd5": F.stddev_samp("milliseconds").over(pw),
+        "_msavg5": F.avg("milliseconds").over(pw),
+        "_msmin5": F.min("milliseconds").over(pw),
+        "_in_dnf": F.sum(F.when(own, dnf)).over(prior),
+        "_in_mech": F.sum(F.when(own, mech)).over(prior),
+        "_in_lastdnf": F.max(F.when(own & (dnf == 1), F.col("_rn"))).over(prior),
+        "_in_wet": F.sum(F.when(own, wet)).over(prior),
+        "_in_wetpts": F.sum(F.when(own, wet_pts)).over(prior),
+        "_in_wetcnt": F.sum(F.when(own & wet_pts.isNotNull(), 1)).over(prior),
+    }).where(~F.col("_halo"))
+    n = F.col("_rn") if current else F.col("_rn") - 1
+    tot = lambda k: F.col(f"_off_{k}") + F.coalesce(F.col(f"_in_{k}"), F.lit(0))
+    c = c.withColumns({
+        "_dnf": F.when(n > 0, tot("dnf") / n),
+        "_mech": F.when(n > 0, tot("mech") / n),
+        "_lastdnf": F.greatest(F.col("_in_lastdnf"), F.col("_offmax_lastdnf")),
+        "_wetn": F.when(n > 0, tot("wet")),
+        "_wetpts": F.when(tot("wetcnt") > 0, tot("wetpts") / tot("wetcnt")),
+        "_n": n,
+    })
+    return _drop_chunk_columns(c, [])
+
+
+def track_state_chunked(e: DataFrame, current: bool, chunk: Column | None = None) -> DataFrame:
+    """``track_state`` per (driver, circuit, season chunk), earlier chunks entering as offsets."""
+    pts, pos = F.col("points"), F.col("position_order")
+    totals = {"pts": pts, "ptscnt": F.when(pts.isNotNull(), 1).otherwise(0),
+              "pos": pos, "poscnt": F.when(pos.isNotNull(), 1).otherwise(0)}
+    # the best (lowest) finish of earlier chunks is minus the maximum of minus the finish
+    c = chunked_rows(e, ["driver_id", "circuit_id"], ["race_date", "race_id"], 0, [], totals, {"negbest": -pos}, chunk)
+    w = Window.partitionBy("driver_id", "circuit_id", CHUNK_COL).orderBy("_rn")
+    _, prior = _frames(w, 1, current)
+    c = c.withColumns({
+        "_in_pts": F.sum(pts).over(prior), "_in_ptscnt": F.count(pts).over(prior),
+        "_in_pos": F.sum(pos).over(prior), "_in_poscnt": F.count(pos).over(prior),
+        "_in_best": F.min(pos).over(prior),
+    })
+    tot = lambda k: F.col(f"_off_{k}") + F.coalesce(F.col(f"_in_{k}"), F.lit(0))
+    n = F.col("_rn") if current else F.col("_rn") - 1
+    c = c.withColumns({
+        "track_avg_points": F.when(tot("ptscnt") > 0, tot("pts") / tot("ptscnt")),
+        "track_avg_finish_pos": F.when(tot("poscnt") > 0, tot("pos") / tot("poscnt")),
+        "track_best_finish_pos": F.least(F.col("_in_best"), -F.col("_offmax_negbest")).cast("int"),
+        "track_experience_races": n.cast("int"),
+    })
+    return _drop_chunk_columns(c, ["_rn"])
+
+
+def team_state_chunked(e: DataFrame, current: bool, window: int = ROLLING_WINDOW,
+                       chunk: Column | None = None) -> DataFrame:
+    """``team_state`` per (team, season chunk), with a halo of the team's last rows before each chunk."""
+    fin = F.when(_is_in("status", TEAM_DNF_STATUSES), 0).otherwise(1)
+    pts = F.coalesce(F.col("points"), F.lit(0.0)).cast("double")
+    c = chunked_rows(e.withColumn("_pts", pts), ["constructor_id"], ["race_date", "race_id", "driver_id"], window,
+                     ["race_id", "_pts"], {"fin": fin}, {}, chunk)
+    w = Window.partitionBy("constructor_id", CHUNK_COL).orderBy("_rn")
+    pw, prior = _frames(w, window, current)
+    c = c.withColumns({
+        "_trows": F.collect_list(F.struct(F.col("race_id"), F.col("_pts").alias("pts"))).over(pw),
+        "_in_fin": F.sum(F.when(~F.col("_halo"), fin)).over(prior),
+    }).where(~F.col("_halo"))
+    n = F.col("_rn") if current else F.col("_rn") - 1
+    c = c.withColumns({
+        "_trn": F.col("_rn"),
+        "_trel": F.when(n > 0, (F.col("_off_fin") + F.coalesce(F.col("_in_fin"), F.lit(0))) / n),
+        "_tn": n,
+    })
+    return _drop_chunk_columns(c, ["_rn", "_pts"])
+
+
+# Rows of one driver or team above which its windows are split per season.
+HOT_ENTITY_ROWS = 2_000_000
+
+
+def largest_entity_rows(results: DataFrame) -> int:
+    """Most result rows held by one driver or one team (a partial aggregate, one small job)."""
+    d = results.groupBy("driver_id").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).scalar()
+    c = results.groupBy("constructor_id").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).scalar()
+    row = results.sparkSession.range(1).select(F.greatest(d, c)).first()[0]
+    return int(row or 0)
+
+
 def feature_frame(results: DataFrame, races: DataFrame, drivers: DataFrame, qualifying: DataFrame,
-                  weather: DataFrame | None = None) -> DataFrame:
-    """Entrant rows with their own result, race context and all 26 features."""
+                  weather: DataFrame | None = None, chunked: bool | None = None,
+                  hot_entity_rows: int = HOT_ENTITY_ROWS) -> DataFrame:
+    """Entrant rows with their own result, race context and all 26 features.
+
+    ``chunked=True`` runs the driver, track and team windows per season chunk:
+    same values, more stages, but no task ever holds all rows of one driver or
+    team.  ``None`` decides from the data: chunks are used when one driver or
+    team holds more than ``hot_entity_rows`` result rows.
+    """
+    if chunked is None:
+        chunked = largest_entity_rows(results) > hot_entity_rows
     e = entrants(results, races, drivers)
     if weather is not None:
         e = e.join(wet_races(weather), "race_id", "left").withColumn("wet", F.coalesce("wet", F.lit(False)))
     else:
         e = e.withColumn("wet", F.lit(False))
-    e = add_track_features(add_driver_features(e))
-    e = add_team_features(e)
+    e = add_track_features(add_driver_features(e, chunked=chunked), chunked=chunked)
+    e = add_team_features(e, chunked=chunked)
     e = e.join(qualifying_features(chosen_qualifying(qualifying)), ["race_id", "driver_id"], "left")
     e = e.withColumn("overall_strength_index",
                      overall_index_expr(F.col("driver_performance_index"),
@@ -342,9 +515,9 @@ def feature_frame(results: DataFrame, races: DataFrame, drivers: DataFrame, qual
 
 
 def feature_table(results: DataFrame, races: DataFrame, drivers: DataFrame, qualifying: DataFrame,
-                  weather: DataFrame | None = None) -> DataFrame:
+                  weather: DataFrame | None = None, chunked: bool | None = None) -> DataFrame:
     """race_id, driver_id, constructor_id and the 26 features, one row per entrant."""
-    return feature_frame(results, races, drivers, qualifying, weather).select(
+    return feature_frame(results, races, drivers, qualifying, weather, chunked).select(
         "race_id", "driver_id", "constructor_id", *FEATURES)
 
 

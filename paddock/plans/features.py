@@ -62,9 +62,14 @@ def race_entries(spark: SparkSession, root: str) -> DataFrame:
                        "quali_position", "q3"))
 
 
+def _hot(t: Tables) -> bool:
+    """Whether one driver or team holds enough rows to window it per season chunk."""
+    return FT.largest_entity_rows(t.results) > FT.HOT_ENTITY_ROWS
+
+
 def _driver_job(spark, root, cols, wet=False) -> DataFrame:
     t = Tables(spark, root)
-    return FT.add_driver_features(_entrants(t, wet)).select(*KEY, *cols)
+    return FT.add_driver_features(_entrants(t, wet), chunked=_hot(t)).select(*KEY, *cols)
 
 
 def driver_rolling(spark: SparkSession, root: str) -> DataFrame:
@@ -101,7 +106,7 @@ def wet_race_history(spark: SparkSession, root: str) -> DataFrame:
 
 def _team_job(spark, root, cols) -> DataFrame:
     t = Tables(spark, root)
-    return FT.add_team_features(_entrants(t)).select(*KEY, *cols)
+    return FT.add_team_features(_entrants(t), chunked=_hot(t)).select(*KEY, *cols)
 
 
 def constructor_rolling(spark: SparkSession, root: str) -> DataFrame:
@@ -118,7 +123,7 @@ def constructor_index(spark: SparkSession, root: str) -> DataFrame:
 
 def track_history(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return FT.add_track_features(_entrants(t)).select(
+    return FT.add_track_features(_entrants(t), chunked=_hot(t)).select(
         *KEY, "track_avg_points", "track_avg_finish_pos", "track_best_finish_pos", "track_experience_races")
 
 
@@ -132,7 +137,9 @@ def qualifying_features(spark: SparkSession, root: str) -> DataFrame:
 
 def overall_index(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    e = FT.add_team_features(FT.add_track_features(FT.add_driver_features(_entrants(t))))
+    hot = _hot(t)
+    e = FT.add_team_features(FT.add_track_features(FT.add_driver_features(_entrants(t), chunked=hot), chunked=hot),
+                             chunked=hot)
     return e.select(*KEY, FT.overall_index_expr(
         F.col("driver_performance_index"), F.col("constructor_performance_index"),
         F.col("track_avg_points"), F.col("track_experience_races")).alias("overall_strength_index"))
