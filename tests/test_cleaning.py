@@ -92,3 +92,30 @@ def test_approx_medians_within_rank_bound(spark, small):
         target = -(-len(vals) // 2)
         ranks = [i + 1 for i, v in enumerate(vals) if v == med]
         assert ranks and min(abs(r - target) for r in ranks) <= max(1, 0.01 * len(vals))
+
+
+def test_clean_pipeline_results(spark, small):
+    from paddock.operators.cleaning import clean_pipeline
+    from paddock.sources.tables import read_table
+    res = read_table(spark, small, "results").join(read_table(spark, small, "races").select("race_id", "year", "round"),
+                                                    "race_id")
+    drivers = read_table(spark, small, "drivers")
+    cleaned, report = clean_pipeline(res.withColumn("driver_ref", F.lit("x")), "results", ["race_id", "driver_id"],
+                                     ["result_id"], key_maps={"driver_ref": (drivers, "driver_ref", "driver_id")})
+    r = report.first()
+    n = res.count()
+    assert r["rows_final"] == res.select("race_id", "driver_id").distinct().count()
+    assert r["duplicates_removed"] == n - r["rows_final"] and r["rows_dropped"] == 0
+    assert cleaned.where("grid is null or points is null or status is null").count() == 0
+    assert "driver_ref_canonical" in cleaned.columns
+
+
+def test_append_counts_rows(spark):
+    import os
+    import tempfile
+    from paddock.sources import sinks
+    d = tempfile.mkdtemp(prefix="paddock-append-", dir=os.environ.get("TMPDIR", "/tmp"))
+    df = spark.range(7).withColumnRenamed("id", "k")
+    assert sinks.append_rows(df, f"{d}/t") == 7
+    assert sinks.append_rows(df.limit(0), f"{d}/t") == 0
+    assert spark.read.parquet(f"{d}/t").count() == 7
