@@ -45,7 +45,10 @@ def classification_report(df: DataFrame, label: str = "actual", prediction: str
     f1 = _ratio(2 * p1 * r1, p1 + r1)
     f0 = _ratio(2 * p0 * r0, p0 + r0)
     s0, s1 = tn + fp, fn + tp
-    wavg = lambda a, b: _ratio(a * s0 + b * s1, n)
+
+    def wavg(a, b):
+        return _ratio(a * s0 + b * s1, n)
+
     rows = [
         ("0", p0, r0, f0, s0), ("1", p1, r1, f1, s1),
         ("macro avg", (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, n),

@@ -374,6 +374,11 @@ def chunked_rows(e: DataFrame, entity: list[str], order: list[str], halo: int, h
     return e.unionByName(halo_rows, allowMissingColumns=True)
 
 
+def _chunk_total(k: str) -> Column:
+    """Sum of ``k`` over earlier chunks plus over the earlier rows of this chunk."""
+    return F.col(f"_off_{k}") + F.coalesce(F.col(f"_in_{k}"), F.lit(0))
+
+
 def _drop_chunk_columns(c: DataFrame, extra: list[str]) -> DataFrame:
     drop = [x for x in c.columns if x.startswith(("_in_", "_off_", "_offmax_", "_t_"))]
     return c.drop(*drop, CHUNK_COL, "_crn", "_cn", "_halo", *extra)
@@ -416,7 +421,7 @@ def driver_state_chunked(e: DataFrame, current: bool, window: int = ROLLING_WIND
         "_in_wetcnt": F.sum(F.when(own & wet_pts.isNotNull(), 1)).over(prior),
     }).where(~F.col("_halo"))
     n = F.col("_rn") if current else F.col("_rn") - 1
-    tot = lambda k: F.col(f"_off_{k}") + F.coalesce(F.col(f"_in_{k}"), F.lit(0))
+    tot = _chunk_total
     c = c.withColumns({
         "_dnf": F.when(n > 0, tot("dnf") / n),
         "_mech": F.when(n > 0, tot("mech") / n),
@@ -442,7 +447,7 @@ def track_state_chunked(e: DataFrame, current: bool, chunk: Column | None = None
         "_in_pos": F.sum(pos).over(prior), "_in_poscnt": F.count(pos).over(prior),
         "_in_best": F.min(pos).over(prior),
     })
-    tot = lambda k: F.col(f"_off_{k}") + F.coalesce(F.col(f"_in_{k}"), F.lit(0))
+    tot = _chunk_total
     n = F.col("_rn") if current else F.col("_rn") - 1
     c = c.withColumns({
         "track_avg_points": F.when(tot("ptscnt") > 0, tot("pts") / tot("ptscnt")),

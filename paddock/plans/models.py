@@ -220,7 +220,10 @@ def compare_models(spark: SparkSession, root: str) -> DataFrame:
     latest_models(spark, root)
     reg = registry(spark, root)
     is_reg = F.col("target") == MD.REGRESSION_TARGET
-    cls = lambda c: F.when(~is_reg, F.coalesce(F.col(c), F.lit(0.0)))
+
+    def cls(c):
+        return F.when(~is_reg, F.coalesce(F.col(c), F.lit(0.0)))
+
     rows = reg.select("family", "target", "version", cls("accuracy").alias("accuracy"), cls("precision").alias("precision"),
                       cls("recall").alias("recall"), cls("f1").alias("f1"), F.when(~is_reg, F.col("auc")).alias("auc"),
                       F.when(is_reg, F.col("mae")).alias("mae"), F.when(is_reg, F.col("rmse")).alias("rmse"),

@@ -13,7 +13,7 @@ import os
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -58,11 +58,15 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), mo
     w.parquet(path)
 
 
-def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
-    """Append and return the number of rows written (counted while writing); empty input writes nothing."""
-    obs = Observation()
-    write_parquet(df.observe(obs, F.count(F.lit(1)).alias("rows")), path, partition_by, mode="append")
-    return int(obs.get.get("rows", 0) or 0)
+def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = (), return_count: bool = False) -> int | None:
+    """Append rows; empty input writes nothing.  With ``return_count`` the rows are counted first.
+
+    (``DataFrame.observe`` would count while writing, but on this Spark version an observed write
+    leaves the session unable to serialise later MLlib tasks, so the count is a separate pass.)
+    """
+    n = df.count() if return_count else None
+    write_parquet(df, path, partition_by, mode="append")
+    return n
 
 
 def overwrite_partitions(spark: SparkSession, df: DataFrame, path: str, partition_by: Sequence[str]) -> None:

@@ -20,7 +20,7 @@ def data_root(scale: str) -> str:
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     s = build_session("local[4]", "paddock-tests", shuffle_partitions=4,
-                      extra={"spark.driver.memory": "4g"})
+                      extra={"spark.driver.memory": "8g"})
     s.sparkContext.setLogLevel("ERROR")
     yield s
 

@@ -116,6 +116,6 @@ def test_append_counts_rows(spark):
     from paddock.sources import sinks
     d = tempfile.mkdtemp(prefix="paddock-append-", dir=os.environ.get("TMPDIR", "/tmp"))
     df = spark.range(7).withColumnRenamed("id", "k")
-    assert sinks.append_rows(df, f"{d}/t") == 7
-    assert sinks.append_rows(df.limit(0), f"{d}/t") == 0
+    assert sinks.append_rows(df, f"{d}/t", return_count=True) == 7
+    assert sinks.append_rows(df.limit(0), f"{d}/t", return_count=True) == 0
     assert spark.read.parquet(f"{d}/t").count() == 7

@@ -35,7 +35,9 @@ def _cond(t, x, s, j=0):
 
 
 def _brute(trees, x, m):
-    v = lambda s: sum(t.weight * _cond(t, x, s) for t in trees)
+    def v(s):
+        return sum(t.weight * _cond(t, x, s) for t in trees)
+
     phi = np.zeros(m)
     for i in range(m):
         others = [k for k in range(m) if k != i]

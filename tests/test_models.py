@@ -57,7 +57,7 @@ def test_logistic_model_trains_saves_and_scores(spark, small, split):
 def test_tuning_picks_the_best_validation_auc(spark, small, split):
     out = M.tune_models(spark, small, forest_grid={"numTrees": (5,), "maxDepth": (3, None), "minSplit": (2,)},
                         boosting_grid={"maxIter": (3, 6), "maxDepth": (2,), "stepSize": (0.1,), "subsamplingRate": (1.0,)},
-                        parallelism=4).collect()
+                        parallelism=2).collect()
     assert {(r["family"], r["target"]) for r in out} == {(f, t) for f in ("random_forest", "boosted_trees")
                                                          for t in ("is_winner", "is_top3")}
     fit_rows, valid = M.validation_split(split)
