@@ -198,3 +198,42 @@ def approx_lap_medians(spark: SparkSession, root: str, accuracy: int = 10000) ->
             .agg(F.count("milliseconds").alias("laps"),
                  F.percentile_approx("milliseconds", 0.5, accuracy).cast("bigint").alias("median_ms")))
 
+
+
+def driver_lap_pace(spark: SparkSession, root: str) -> DataFrame:
+    """Per driver and race, from laps de-duplicated (latest row per lap) with times completed from strings:
+    timed laps, best, mean and sample spread of lap milliseconds."""
+    laps = C.standardize_lap_times(Tables(spark, root).lap_times.select("lap_time_id", "race_id", "driver_id", "lap",
+                                                                       "time", "milliseconds"))
+    laps = C.dedup_keep_last(laps, ["race_id", "driver_id", "lap"], ["lap_time_id"])
+    ms = F.col("milliseconds")
+    return (laps.groupBy("race_id", "driver_id")
+            .agg(F.count(ms).alias("timed_laps"), F.min(ms).alias("best_lap_ms"), F.avg(ms).alias("mean_lap_ms"),
+                 F.stddev_samp(ms).alias("lap_std_ms")))
+
+
+DRIVER_LAP_PACE_SQL = f"""
+WITH p AS (SELECT *, coalesce(milliseconds, {_lap_ms_sql('time')}) AS ms FROM lap_times),
+d AS (SELECT * FROM p QUALIFY row_number() OVER (PARTITION BY race_id, driver_id, lap ORDER BY lap_time_id DESC) = 1)
+SELECT race_id, driver_id, count(ms)::BIGINT AS timed_laps, min(ms)::BIGINT AS best_lap_ms, avg(ms) AS mean_lap_ms,
+       stddev_samp(ms) AS lap_std_ms
+FROM d GROUP BY race_id, driver_id"""
+
+
+def qualifying_times(spark: SparkSession, root: str) -> DataFrame:
+    """Latest qualifying row per race and driver with q1, q2, q3 in milliseconds and the best of them."""
+    from paddock.functions.laptime import lap_time_ms
+    q = C.dedup_keep_last(Tables(spark, root).qualifying.select("qualify_id", "race_id", "driver_id", "position",
+                                                                "q1", "q2", "q3"),
+                          ["race_id", "driver_id"], ["qualify_id"])
+    cols = {c: lap_time_ms(F.col(c)) for c in ("q1", "q2", "q3")}
+    return q.select("race_id", "driver_id", "position", *[v.alias(f"{k}_ms") for k, v in cols.items()],
+                    F.least(*cols.values()).alias("best_ms"))
+
+
+QUALIFYING_TIMES_SQL = f"""
+WITH q AS (SELECT * FROM qualifying
+           QUALIFY row_number() OVER (PARTITION BY race_id, driver_id ORDER BY qualify_id DESC) = 1),
+t AS (SELECT race_id, driver_id, position, {_lap_ms_sql('q1')} AS q1_ms, {_lap_ms_sql('q2')} AS q2_ms,
+             {_lap_ms_sql('q3')} AS q3_ms FROM q)
+SELECT *, least(q1_ms, q2_ms, q3_ms) AS best_ms FROM t"""

@@ -57,6 +57,8 @@ KEYS = {
     "forward_fill_lap_position": ["lap_time_id"],
     "clean_results": ["race_id", "driver_id"],
     "clean_lap_times": ["race_id", "driver_id", "lap"],
+    "driver_lap_pace": ["race_id", "driver_id"],
+    "qualifying_times": ["race_id", "driver_id"],
 }
 
 
