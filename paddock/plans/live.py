@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from paddock.operators import telemetry as TM
 from paddock.session import store_tag, work_dir

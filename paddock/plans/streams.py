@@ -8,7 +8,6 @@ result.  Running a job again resumes from its checkpoint.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from paddock.operators import admission as AD
 from paddock.plans import models as M

@@ -67,7 +67,6 @@ def test_tuning_picks_the_best_validation_auc(spark, small, split):
 
 def test_boosting_prefix_equals_shorter_run(spark, small, split):
     """The first k trees of a longer boosted run are the model a k-round run fits."""
-    from pyspark.ml.functions import vector_to_array
     fit_rows, valid = M.validation_split(split)
     prep = MD.fit_preparation(fit_rows)
     weight, n = MD.weight_column(fit_rows, "is_top3", "boosted_trees")
