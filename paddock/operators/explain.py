@@ -193,7 +193,12 @@ def shapley_rows(df: DataFrame, trees: list[Tree], keys: Sequence[str], vector_c
             out["base_value"] = np.full(len(pdf) * len(names), base)
             yield pd.DataFrame(out)
 
-    return df.select(*keys, vector_col).mapInPandas(explain, schema)
+    rows = df.select(*keys, vector_col)
+    # the explanation is CPU-bound Python: spread it over at least as many tasks as there are cores
+    cores = spark.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < cores:
+        rows = rows.repartition(cores)
+    return rows.mapInPandas(explain, schema)
 
 
 def global_ranking(phi: DataFrame) -> DataFrame:
