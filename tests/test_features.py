@@ -191,3 +191,15 @@ def test_hot_entities_switch_to_chunked_windows(spark, small):
     assert "_chunk" in plan
     cold = FT.feature_frame(t.results, t.races, t.drivers, t.qualifying, t.weather)
     assert "_chunk" not in cold._jdf.queryExecution().optimizedPlan().toString()
+
+
+DERIVED = {"training_set": ["race_id", "driver_id"], "feature_sample": ["race_id", "driver_id"],
+           "feature_coverage": ["race_id"], "feature_correlation": ["feature_a", "feature_b"],
+           "feature_histogram": ["feature", "bin"], "results_history": ["race_id", "driver_id"],
+           "race_entries": ["race_id", "driver_id", "constructor_id"]}
+
+
+@pytest.mark.parametrize("name", sorted(DERIVED))
+def test_feature_table_reports_match_sql(spark, small, name):
+    check_against_sql(getattr(PF, name)(spark, small), small, getattr(PF, name.upper() + "_SQL"), DERIVED[name],
+                      rel=1e-9, abs_tol=1e-7)
