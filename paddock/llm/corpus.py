@@ -39,6 +39,11 @@ def salted_join(many: DataFrame, one: DataFrame, on: list[str], spread: Column)
     return left.join(right, [*on, "salt"]).drop("salt")
 
 
+def broadcast_if_small(df: DataFrame, row_bytes: int, limit: int = 8 << 20) -> DataFrame:
+    """df with a broadcast hint if its rows fit the limit, else df as it is; df should be stored, as it is counted."""
+    return F.broadcast(df) if df.count() * row_bytes <= limit else df
+
+
 def bound(value: Column, body: Callable[[Column], Column]) -> Column:
     """body(value), with value computed once per row even where body uses it inside a lambda."""
     return F.get(F.transform(F.array(value), body), F.lit(0))
