@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.corpus import cut_lineage, documents, salted_join, text_key
+from paddock.llm.corpus import broadcast_if_small, cut_lineage, documents, salted_join, text_key
 from paddock.llm.words import Texts, mix, slices, words
 
 SHINGLE_WORDS = 2
@@ -135,9 +135,9 @@ def confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, mi
     """The pairs (u, v) of representatives whose sketches are near and whose full sets are similar enough."""
     odd = sets.select("class_id", "odd")
     near = cut_lineage(pairs.join(odd.toDF("u", "odd_u"), "u").join(odd.toDF("v", "odd_v"), "v").where(sketches_near("odd_u", "odd_v")).select("u", "v"))
-    needed = near.select("u").union(near.select("v")).distinct().toDF("class_id").join(sets.select("class_id", "text_key"), "class_id")
+    needed = cut_lineage(near.select("u").union(near.select("v")).distinct().toDF("class_id").join(sets.select("class_id", "text_key"), "class_id"))
     texts = (docs.select(F.col("doc_id").alias("class_id"), text_key(F.col("text")).alias("text_key"), "text")
-             .join(needed, ["class_id", "text_key"]).dropDuplicates(["class_id"]).select("class_id", "text"))
+             .join(broadcast_if_small(needed, 16), ["class_id", "text_key"]).dropDuplicates(["class_id"]).select("class_id", "text"))
     both = near.join(texts.toDF("u", "text_u"), "u").join(texts.toDF("v", "text_v"), "v")
     measured = both.select("u", "v", common_shingles(F.col("text_u"), F.col("text_v"), width).alias("m"))
     return cut_lineage(measured.where(100 * F.col("m.common") >= min_percent * F.col("m.either")).select("u", "v"))
