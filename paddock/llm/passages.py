@@ -138,8 +138,8 @@ def drop_repeated_passages(docs: DataFrame, width: int = WINDOW) -> DataFrame:
 
     rows = docs.select("doc_id", "text", text_key(F.col("text")).alias("text_key"))
     unsure = settled.where("not coalesce(gone, false)").groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "windows")).alias("runs"))
-    single = cut_lineage(rows.join(unsure, ["doc_id", "text_key"]).select("doc_id", "text_key", F.explode(window_hashes(F.col("text"), F.col("runs"), width)).alias("w"))
-                         .select("doc_id", "text_key", "w.*"))
+    single = (rows.join(unsure, ["doc_id", "text_key"]).select("doc_id", "text_key", F.explode(window_hashes(F.col("text"), F.col("runs"), width)).alias("w"))
+              .select("doc_id", "text_key", "w.*"))
     repeated = single.groupBy("window").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")).where("first_doc < last_doc").drop("last_doc")
     more = (salted_join(single, repeated, ["window"], F.xxhash64("doc_id", "start")).where("first_doc < doc_id")
             .select("doc_id", "text_key", "start", F.lit(1).cast("long").alias("windows")))
