@@ -8,8 +8,9 @@ two sketches count the samples that differ, which tells high similarities
 apart.  Pairs that pass are confirmed on the whole sets.
 
 Equal sets form one class first, and only its representative is compared.  In
-a bucket, members are compared with its first one; only members that this
-leaves outside its group are then compared with the others.
+a bucket, members are compared with its first one, then with members picked at
+random from other groups; only those that this leaves outside are compared with
+all the others.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ MIN_PERCENT = 80
 BANDS, ROWS = 40, 5
 SAMPLES = BANDS * ROWS
 SKETCH_BITS = 512
+RANDOM_ROUNDS = 2
 # Bits that may differ: those of a pair at the least similarity whose differing samples exceed the mean by five deviations.
 DIFFERING = 2 * (SAMPLES * 0.2 + 5 * math.sqrt(SAMPLES * 0.2 * 0.8))
 SKETCH_RADIUS = math.ceil(SKETCH_BITS / 2 * (1 - math.exp(-2 * DIFFERING / SKETCH_BITS)) + 12)
@@ -163,9 +165,24 @@ def group_near_copies(docs: DataFrame, width: int = SHINGLE_WORDS, min_percent:
     links = confirmed(placed.where("class_id != leader").select(F.col("class_id").alias("u"), F.col("leader").alias("v")).distinct(), sets, docs, width, min_percent)
     groups = components(links)
 
-    # Members outside their leader's group may still link with others of the bucket, in other groups.
-    grouped = placed.where("n > 2").join(groups.toDF("class_id", "own"), "class_id", "left").join(groups.toDF("leader", "first"), "leader", "left").select(
-        "bucket", "class_id", "leader", F.coalesce("own", "class_id").alias("own"), F.coalesce("first", "leader").alias("first"))
+    def by_group() -> DataFrame:
+        own = placed.where("n > 2").join(groups.toDF("class_id", "own"), "class_id", "left")
+        return own.join(groups.toDF("leader", "first"), "leader", "left").select(
+            "bucket", "class_id", "leader", F.coalesce("own", "class_id").alias("own"), F.coalesce("first", "leader").alias("first"))
+
+    # Each bucket picks a member at random for the members of other groups to meet: about a dozen for each, over all buckets.
+    for seed in range(RANDOM_ROUNDS):
+        grouped = by_group()
+        picks = grouped.groupBy("bucket").agg(F.max_by(F.struct(F.col("class_id").alias("v"), F.col("own").alias("own_v")), F.xxhash64("class_id", "bucket", F.lit(seed))).alias("pick"))
+        met = salted_join(grouped, picks, ["bucket"], F.xxhash64("class_id")).where("own != pick.own_v").select(F.col("class_id").alias("u"), "pick.v").distinct()
+        more = confirmed(met, sets, docs, width, min_percent)
+        if more.isEmpty():
+            break
+        links = links.union(more)
+        groups = components(links)
+
+    # Members still outside their leader's group may link with any other of the bucket.
+    grouped = by_group()
     odd = sets.select("class_id", "odd")
     outside = grouped.where("own != first").join(odd, "class_id").select("bucket", F.col("class_id").alias("u"), F.col("own").alias("own_u"), F.col("odd").alias("odd_u"))
     others = grouped.where("class_id != leader").join(outside.select("bucket").distinct(), "bucket").join(odd, "class_id").select(
