@@ -22,7 +22,7 @@ from paddock.llm.words import IS_SPACE, Texts, mix, slices
 NGRAMS = (3, 4, 5, 6)
 BUCKETS = 1 << 18
 DIMENSIONS = 8
-TRAINING_ROWS = 6_000
+TRAINING_ROWS = 4_000
 EPOCHS = 10
 COMMON_SHARE = 0.01
 TOXIC_SCORE = 0.7
@@ -50,7 +50,7 @@ def subwords(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 def bags(text: Column) -> Column:
     """Distinct buckets of each text and how often each occurs: what training needs of a text."""
-    @F.arrow_udf("struct<buckets:array<int>,counts:array<int>>")
+    @F.arrow_udf("struct<buckets:array<int>,counts:array<smallint>>")
     def run(texts: pa.Array) -> pa.Array:
         found, counts = [], []
         for part in slices(texts, 1 << 18):
@@ -59,8 +59,8 @@ def bags(text: Column) -> Column:
             first = np.searchsorted(key, np.arange(len(part) + 1) * BUCKETS)
             for a, b in zip(first[:-1], first[1:]):
                 found.append((key[a:b] % BUCKETS).astype(np.int32))
-                counts.append(count[a:b].astype(np.int32))
-        return pa.StructArray.from_arrays([pa.array(found, pa.list_(pa.int32())), pa.array(counts, pa.list_(pa.int32()))], ["buckets", "counts"])
+                counts.append(np.minimum(count[a:b], 32767).astype(np.int16))
+        return pa.StructArray.from_arrays([pa.array(found, pa.list_(pa.int32())), pa.array(counts, pa.list_(pa.int16()))], ["buckets", "counts"])
 
     return run(text)
 
@@ -119,9 +119,11 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> tuple[
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", bags(F.col("text")).alias("bag")).select("toxic", "bag.*").toArrow()
     if not sample.num_rows:
         return np.zeros(BUCKETS, np.float32), 0.0
-    buckets, counts = (sample[c].combine_chunks() for c in ("buckets", "counts"))
-    parts = [np.split(x.flatten().to_numpy(), x.offsets.to_numpy()[1:-1] - x.offsets.to_numpy()[0]) for x in (buckets, counts)]
-    return train(list(zip(*parts)), sample["toxic"].to_numpy().astype(int))
+    samples = []
+    for batch in sample.to_batches():
+        parts = [np.split(x.flatten().to_numpy(), np.cumsum(x.value_lengths().to_numpy())[:-1]) for x in (batch["buckets"], batch["counts"])]
+        samples += zip(*parts)
+    return train(samples, sample["toxic"].to_numpy().astype(int))
 
 
 def toxicity(text: Column, weights: np.ndarray, constant: float, spark: SparkSession) -> Column:
