@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
 
 END_OF_TEXT = 2
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 250_000
 
 
 class WordIds(dict):

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,18 +28,19 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 
-@lru_cache(maxsize=8)
-def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """base**i and base**-i modulo 2**64 for i < size."""
-    def run(b: int) -> np.ndarray:
-        p = np.full(size, b, np.uint64)
-        p[0] = 1
-        return np.cumprod(p, dtype=np.uint64)
-    return run(base), run(pow(base, -1, 1 << 64))
+POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
 def powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    return _powers(base, 1 << max(16, int(size).bit_length()))
+    """base**i and base**-i modulo 2**64 for i < size; each process keeps one table per base."""
+    if base not in POWERS or len(POWERS[base][0]) < size:
+        tables = []
+        for b in (base, pow(base, -1, 1 << 64)):
+            p = np.full(1 << int(size).bit_length(), b, np.uint64)
+            p[0] = 1
+            tables.append(np.cumprod(p, dtype=np.uint64))
+        POWERS[base] = tables[0], tables[1]
+    return POWERS[base]
 
 
 def mix(h: np.ndarray) -> np.ndarray:
