@@ -50,9 +50,14 @@ def remove_own(spark: SparkSession, path: str) -> None:
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite",
-                  compression: str = "zstd") -> None:
-    """zstd Parquet, optionally partitioned; rows sorted within files by partition columns."""
+                  compression: str = "zstd", only_touched: bool = False) -> None:
+    """zstd Parquet, optionally partitioned.
+
+    Overwriting replaces the whole table, or with `only_touched` the partitions
+    that df has rows for, whatever the session's own overwrite mode is.
+    """
     w = df.write.mode(mode).option("compression", compression)
+    w = w.option("partitionOverwriteMode", "dynamic" if only_touched else "static")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -71,12 +76,7 @@ def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = (), retu
 
 def overwrite_partitions(spark: SparkSession, df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Overwrite only the partitions present in ``df`` (dynamic partition overwrite)."""
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        write_parquet(df, path, partition_by, mode="overwrite")
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    write_parquet(df, path, partition_by, mode="overwrite", only_touched=True)
 
 
 def null_safe_anti(new: DataFrame, old: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
@@ -119,6 +119,9 @@ def upsert(spark: SparkSession, new: DataFrame, path: str, key: Sequence[str], p
         return
     old = spark.read.parquet(path)
     touched = new.select(*partition_by).distinct()
+    for col in partition_by:  # literal values prune the scan; there are as many as partitions
+        values = [r[0] for r in touched.select(col).distinct().collect()]
+        old = old.where(F.col(col).isin([v for v in values if v is not None]) | (F.col(col).isNull() if None in values else F.lit(False)))
     old_touched = old.join(touched, list(partition_by), "left_semi")
     if audit:
         new = stamp_audit(old_touched, new, key, audit, run_ts)

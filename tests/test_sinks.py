@@ -38,3 +38,20 @@ def test_replace_partitions_leaves_other_years(spark):
     sinks.write_parquet(spark.createDataFrame([(1, 2023), (2, 2024), (3, 2024)], "k int, year int"), path, ["year"])
     sinks.replace_partitions(spark, spark.createDataFrame([(9, 2024)], "k int, year int"), path, ["year"])
     assert sorted(r["k"] for r in spark.read.parquet(path).collect()) == [1, 9]
+
+
+def test_overwrite_does_not_depend_on_the_session(spark, tmp_path):
+    from paddock.sources import sinks
+    rows = lambda year: spark.createDataFrame([(1, year)], "a int, year int")
+    path = str(tmp_path / "t")
+    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    try:
+        for mode in ("static", "dynamic"):
+            spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+            sinks.write_parquet(rows(2020), path, ["year"])
+            sinks.overwrite_partitions(spark, rows(2021), path, ["year"])
+            assert spark.read.parquet(path).count() == 2
+            sinks.write_parquet(rows(2022), path, ["year"])
+            assert [r.year for r in spark.read.parquet(path).collect()] == [2022]
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
