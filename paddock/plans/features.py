@@ -34,13 +34,15 @@ def feature_table(spark: SparkSession, root: str) -> DataFrame:
     return FT.feature_table(t.results, t.races, t.drivers, t.qualifying, t.weather)
 
 
-def results_history(spark: SparkSession, root: str, cutoff: str = "2100-01-01") -> DataFrame:
-    """Star-joined result history strictly before ``cutoff``, newest first."""
+def results_history(spark: SparkSession, root: str, cutoff: str | None = None) -> DataFrame:
+    """Star-joined result history, newest first; with ``cutoff``, of races strictly before that date."""
     t = Tables(spark, root)
     r = latest_results(t.results, ["constructor_id", "grid", "position_order", "points", "laps",
                                    "milliseconds", "status"])
     ra = t.races.select("race_id", "year", "round", F.col("date").alias("race_date"), "circuit_id")
-    return (r.join(ra.where(F.col("race_date") < F.lit(cutoff).cast("date")), "race_id")
+    if cutoff:
+        ra = ra.where(F.col("race_date") < F.lit(cutoff).cast("date"))
+    return (r.join(ra, "race_id")
              .join(t.drivers.select("driver_id"), "driver_id", "left_semi")
              .join(t.constructors.select("constructor_id"), "constructor_id", "left_semi")
              .join(t.circuits.select("circuit_id"), "circuit_id", "left_semi")
