@@ -149,7 +149,7 @@ def estimator(family: str, target: str, n_train: float, params: dict | None = No
     if family == "boosted_trees":
         return GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight",
                              maxIter=p.get("maxIter", 100), maxDepth=p.get("maxDepth", 6),
-                             stepSize=p.get("stepSize", 0.1), subsamplingRate=p.get("subsamplingRate", 0.8),
+                             minInstancesPerNode=p.get("minInstancesPerNode", 10), stepSize=p.get("stepSize", 0.1), subsamplingRate=p.get("subsamplingRate", 0.8),
                              lossType="logistic", seed=SEED)
     raise ValueError(f"unknown model family {family}")
 

@@ -76,3 +76,9 @@ def test_boosting_prefix_equals_shorter_run(spark, small, split):
     a = [t.toDebugString.split("\n", 1)[1] for t in short.stages[-1].trees]
     b = [t.toDebugString.split("\n", 1)[1] for t in long.stages[-1].trees[:3]]
     assert a == b
+
+
+def test_boosted_classifiers_beat_chance(spark, medium):
+    from paddock.plans import models
+    rows = models.train_boosted_classifier(spark, medium).collect()
+    assert rows and all(r["auc"] > 0.6 for r in rows)
