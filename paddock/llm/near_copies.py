@@ -31,6 +31,8 @@ BANDS, ROWS = 40, 5
 SAMPLES = BANDS * ROWS
 SKETCH_BITS = 512
 RANDOM_ROUNDS = 2
+# Steps of contraction before more pairs are sought; pairs whose link they do not show yet are compared needlessly, no more.
+KNOWN_STEPS = 2
 # Bits that may differ: those of a pair at the least similarity whose differing samples exceed the mean by five deviations.
 DIFFERING = 2 * (SAMPLES * 0.2 + 5 * math.sqrt(SAMPLES * 0.2 * 0.8))
 SKETCH_RADIUS = math.ceil(SKETCH_BITS / 2 * (1 - math.exp(-2 * DIFFERING / SKETCH_BITS)) + 12)
@@ -107,11 +109,13 @@ def sketches_near(a: str, b: str) -> Column:
     return bits <= SKETCH_RADIUS
 
 
-def components(links: DataFrame) -> DataFrame:
-    """Smallest node that each linked node reaches: columns node and component.
+def contract(links: DataFrame, steps: int | None = None) -> DataFrame:
+    """Links u, v from each linked node to smaller nodes of its group; without `steps`, to the smallest alone.
 
     Alternates large-star and small-star steps (Kiveris et al., 2014), each a
-    minimum per node and a join, until the links no longer change.
+    minimum per node and a join.  They keep every group connected, so after a few
+    `steps` the links still tell which nodes surely belong together, and more
+    links may be added before contracting again.
     """
     def star(edges: DataFrame, large: bool) -> DataFrame:
         if large:
@@ -124,13 +128,22 @@ def components(links: DataFrame) -> DataFrame:
             return tied.where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         return tied.select(F.col("v").alias("u"), F.col("m").alias("v")).union(least.select("u", F.col("m").alias("v"))).where("u != v").distinct()
 
-    edges, before = links.toDF("u", "v"), None
+    edges, before, done = links.toDF("u", "v"), None, 0
     while True:
         edges = cut_lineage(star(star(edges, True), False))
-        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
-        if now == before or not now[0]:
-            return edges.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("component"))
-        before = now
+        done += 1
+        if done == steps:
+            return edges
+        if steps is None:
+            now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
+            if now == before or not now[0]:
+                return edges
+            before = now
+
+
+def smallest(links: DataFrame) -> DataFrame:
+    """The smallest node that each node of contracted links points to: columns node and component."""
+    return links.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("component"))
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, min_percent: int) -> DataFrame:
@@ -162,10 +175,10 @@ def group_near_copies(docs: DataFrame, width: int = SHINGLE_WORDS, min_percent:
     members = sets.select("class_id", F.explode("bands").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("class_id").alias("leader"), F.count("*").alias("n")).where("n > 1")
     placed = cut_lineage(salted_join(members, buckets, ["bucket"], F.xxhash64("class_id")))
-    links = confirmed(placed.where("class_id != leader").select(F.col("class_id").alias("u"), F.col("leader").alias("v")).distinct(), sets, docs, width, min_percent)
-    groups = components(links)
+    links = contract(confirmed(placed.where("class_id != leader").select(F.col("class_id").alias("u"), F.col("leader").alias("v")).distinct(), sets, docs, width, min_percent), KNOWN_STEPS)
 
     def by_group() -> DataFrame:
+        groups = smallest(links)
         own = placed.where("n > 2").join(groups.toDF("class_id", "own"), "class_id", "left")
         return own.join(groups.toDF("leader", "first"), "leader", "left").select(
             "bucket", "class_id", "leader", F.coalesce("own", "class_id").alias("own"), F.coalesce("first", "leader").alias("first"))
@@ -178,8 +191,7 @@ def group_near_copies(docs: DataFrame, width: int = SHINGLE_WORDS, min_percent:
         more = confirmed(met, sets, docs, width, min_percent)
         if more.isEmpty():
             break
-        links = links.union(more)
-        groups = components(links)
+        links = contract(links.union(more), KNOWN_STEPS)
 
     # Members still outside their leader's group may link with any other of the bucket.
     grouped = by_group()
@@ -189,9 +201,7 @@ def group_near_copies(docs: DataFrame, width: int = SHINGLE_WORDS, min_percent:
         "bucket", F.col("class_id").alias("v"), F.col("own").alias("own_v"), F.col("odd").alias("odd_v"))
     rest = outside.join(others, "bucket").where((F.col("own_u") != F.col("own_v")) & sketches_near("odd_u", "odd_v")).select(
         F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
-    more = confirmed(rest, sets, docs, width, min_percent)
-    if not more.isEmpty():
-        groups = components(links.union(more))
+    groups = smallest(contract(links.union(confirmed(rest, sets, docs, width, min_percent))))
 
     ids = sets.select(*set_key, "class_id").join(groups.toDF("class_id", "component"), "class_id", "left").select(
         *set_key, F.coalesce("component", "class_id").alias("component"))
