@@ -128,7 +128,7 @@ def clean_results_job(spark: SparkSession, results: DataFrame, out: str) -> Data
 
 def clean_results(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
-    return clean_results_job(spark, t.results, out or work_dir(spark, "clean", store_tag(root), "results"))
+    return clean_results_job(spark, t.results, out or work_dir(spark, "clean", store_tag(spark, root), "results"))
 
 
 CLEAN_RESULTS_SQL = """
@@ -164,7 +164,7 @@ def clean_lap_times_frame(laps: DataFrame) -> DataFrame:
 def clean_lap_times(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Parse, de-duplicate and fill laps; write the table, its counts and range checks."""
     laps = Tables(spark, root).lap_times
-    out = out or work_dir(spark, "clean", store_tag(root), "lap_times")
+    out = out or work_dir(spark, "clean", store_tag(spark, root), "lap_times")
     sinks.write_parquet(clean_lap_times_frame(laps), f"{out}/lap_times")
     stored = spark.read.parquet(f"{out}/lap_times")
     sinks.write_parquet(C.count_removed(laps, stored), f"{out}/report")

@@ -377,7 +377,7 @@ def write_feature_store(spark: SparkSession, features: DataFrame, path: str, run
 def feature_store_write(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Compute and store the feature table (idempotent upsert); return the stored rows."""
     t = Tables(spark, root)
-    path = store or work_dir(spark, "feature_store", store_tag(root))
+    path = store or work_dir(spark, "feature_store", store_tag(spark, root))
     ff = FT.feature_frame(t.results, t.races, t.drivers, t.qualifying, t.weather)
     write_feature_store(spark, ff, path)
     return spark.read.parquet(path).select(
@@ -434,7 +434,7 @@ def leakage_audit(spark: SparkSession, root: str, rel_tol: float = 1e-9) -> Data
     # Both sides are written once before they are compared: each is computed a single time, and the
     # two window plans over the same input never meet in one query (where reusing one side's
     # exchange for the other gave wrong counts).
-    audit_dir = work_dir(spark, "audit", store_tag(root))
+    audit_dir = work_dir(spark, "audit", store_tag(spark, root))
     sinks.write_parquet(stored.select(*KEY, *[F.col(f).cast("double").alias(f) for f in FT.FEATURES]),
                         f"{audit_dir}/stored")
     sinks.write_parquet(again.select(*KEY, *[F.col(f).cast("double").alias(f"_r_{f}") for f in FT.FEATURES]),

@@ -33,7 +33,7 @@ def load_live_tables(spark: SparkSession, root: str, store: str) -> dict[str, st
 
 def ingest_live_session(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Load the live feed idempotently and count what each session holds."""
-    store = store or work_dir(spark, "live", store_tag(root))
+    store = store or work_dir(spark, "live", store_tag(spark, root))
     p = load_live_tables(spark, root, store)
     return TM.live_session_counts(spark.read.parquet(p["sessions"]), spark.read.parquet(p["live_laps"]),
                                   spark.read.parquet(p["car_samples"]))

@@ -36,7 +36,7 @@ REGISTRY_SCHEMA = ("family string, target string, version string, path string, t
 
 
 def _model_dir(spark: SparkSession, root: str, *parts: str) -> str:
-    return work_dir(spark, "models", store_tag(root), *parts)
+    return work_dir(spark, "models", store_tag(spark, root), *parts)
 
 
 def persisted_split(spark: SparkSession, root: str) -> DataFrame:

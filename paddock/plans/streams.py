@@ -21,7 +21,7 @@ from paddock.streaming.sources import read_stream
 
 
 def _dir(spark: SparkSession, root: str, *parts: str) -> str:
-    return work_dir(spark, "streams", store_tag(root), *parts)
+    return work_dir(spark, "streams", store_tag(spark, root), *parts)
 
 
 def stream_ingest_car_samples(spark: SparkSession, root: str) -> DataFrame:

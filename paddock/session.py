@@ -50,7 +50,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     temporary folder, registered as its checkpoint dir.
     """
     sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    root = sc.getConf().get("spark.checkpoint.dir", None)
+    if not root and sc.getCheckpointDir():
+        # Spark adds a random folder per session, where later sessions would find nothing.
+        root = os.path.dirname(sc.getCheckpointDir())
     if root:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(root)
@@ -75,16 +78,20 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
 FORMAT_VERSION = "1"
 
 
-def store_tag(root: str) -> str:
+def store_tag(spark: SparkSession, root: str) -> str:
     """Short tag of a source store: its path, and the names, sizes and times of its files.
 
     Outputs derived from a store (split tables, registered models) live under
     this tag, so a changed store, or a new output format, never reuses them.
+    Files are listed by Hadoop's file systems, so the store may be on any of them.
     """
-    h = hashlib.sha1(f"{FORMAT_VERSION}:{os.path.abspath(root)}".encode())
-    if os.path.isdir(root):
-        for dirpath, _, files in sorted(os.walk(root)):
-            for name in sorted(files):
-                st = os.stat(os.path.join(dirpath, name))
-                h.update(f"{dirpath}/{name}:{st.st_size}:{st.st_mtime_ns}".encode())
-    return h.hexdigest()[:12]
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    lines = []
+    if fs.exists(path):
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            file = files.next()
+            lines.append(f"{file.getPath().toString()}:{file.getLen()}:{file.getModificationTime()}")
+    text = "\n".join([FORMAT_VERSION, fs.makeQualified(path).toString(), *sorted(lines)])
+    return hashlib.sha1(text.encode()).hexdigest()[:12]
