@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.session import checkpoint_root
+from paddock.session import checkpoint_root, fresh_dir
 
 SALTS = 16
 
@@ -23,6 +23,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Write df as a table in the shared folder and read it back.
+
+    For loops: a checkpoint passes on what Spark has inferred about its columns,
+    and with each turn planning takes longer; a table starts afresh.
+    """
+    path = fresh_dir(df.sparkSession, "tables")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def text_key(text: Column) -> Column:
     """With the document id, identifies a row: rows that agree on both get the same result anyway."""
     return F.xxhash64(F.coalesce(text, F.lit("")))

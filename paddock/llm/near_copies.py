@@ -16,13 +16,14 @@ all the others.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.corpus import broadcast_if_small, cut_lineage, documents, salted_join, text_key
+from paddock.llm.corpus import broadcast_if_small, cut_lineage, documents, salted_join, stored, text_key
 from paddock.llm.words import Texts, mix, slices, words
 
 SHINGLE_WORDS = 2
@@ -33,6 +34,8 @@ SKETCH_BITS = 512
 RANDOM_ROUNDS = 2
 # Steps of contraction before more pairs are sought; pairs whose link they do not show yet are compared needlessly, no more.
 KNOWN_STEPS = 2
+# Classes whose texts are compared together, and the shingles of a text from which on a block holds fewer.
+BLOCK_CLASSES, BLOCK_SHINGLES = 256, 4096
 # Bits that may differ: those of a pair at the least similarity whose differing samples exceed the mean by five deviations.
 DIFFERING = 2 * (SAMPLES * 0.2 + 5 * math.sqrt(SAMPLES * 0.2 * 0.8))
 SKETCH_RADIUS = math.ceil(SKETCH_BITS / 2 * (1 - math.exp(-2 * DIFFERING / SKETCH_BITS)) + 12)
@@ -86,21 +89,35 @@ def sketch(text: Column, width: int) -> Column:
     return run(text)
 
 
-def common_shingles(one: Column, other: Column, width: int) -> Column:
-    """Sizes of the intersection and of the union of two texts' shingle sets."""
-    @F.arrow_udf("struct<common:bigint,either:bigint>")
-    def run(ones: pa.Array, others: pa.Array) -> pa.Array:
-        sets = []
-        for texts in (ones, others):
-            own = []
-            for part in slices(texts):
-                hashes, first = shingle_sets(part, width)
-                own += np.split(hashes, first[1:-1])
-            sets.append(own)
-        common = np.array([len(np.intersect1d(a, b, assume_unique=True)) for a, b in zip(*sets)], np.int64)
-        return pa.StructArray.from_arrays([pa.array(common), pa.array(np.array([len(a) + len(b) for a, b in zip(*sets)], np.int64) - common)], ["common", "either"])
-
-    return run(one, other)
+def similar_in_blocks(rows: pa.Table, width: int, min_percent: int) -> pa.RecordBatch:
+    """The pairs (node, one of its others) of whole blocks whose full shingle sets are similar enough."""
+    hashes, sizes = [], []
+    for part in slices(rows["text"]):
+        found, first = shingle_sets(part, width)
+        hashes.append(found)
+        sizes.append(np.diff(first))
+    hashes, sizes = np.concatenate(hashes), np.concatenate(sizes)
+    first = np.r_[0, np.cumsum(sizes)]
+    block, node = rows["block"].to_numpy(), rows["node"].to_numpy()
+    others = rows["others"].combine_chunks()
+    cuts, other = np.r_[0, np.cumsum(others.value_lengths().to_numpy())], others.flatten().to_numpy()
+    ids, rank = np.unique(node, return_inverse=True)
+    start = np.cumsum(np.r_[0, block[1:] != block[:-1]]) * len(ids)
+    place = np.searchsorted(start + rank, np.repeat(start, np.diff(cuts)) + np.searchsorted(ids, other))
+
+    u, v = [], []
+    for i in np.flatnonzero(np.diff(cuts)):
+        own, met = hashes[first[i]:first[i + 1]], place[cuts[i]:cuts[i + 1]]
+        met = met[100 * np.minimum(sizes[met], len(own)) >= min_percent * np.maximum(sizes[met], len(own))]
+        if len(met):
+            theirs = np.concatenate([hashes[first[j]:first[j + 1]] for j in met])
+            shared = own[np.minimum(np.searchsorted(own, theirs), len(own) - 1)] == theirs
+            common = np.add.reduceat(shared, np.r_[0, np.cumsum(sizes[met])[:-1]], dtype=np.int64)
+            met = met[100 * common >= min_percent * (len(own) + sizes[met] - common)]
+            u.append(np.repeat(node[i], len(met)))
+            v.append(node[met])
+    none = [np.zeros(0, np.int64)]
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(u or none)), pa.array(np.concatenate(v or none))], ["u", "v"])
 
 
 def sketches_near(a: str, b: str) -> Column:
@@ -130,7 +147,7 @@ def contract(links: DataFrame, steps: int | None = None) -> DataFrame:
 
     edges, before, done = links.toDF("u", "v"), None, 0
     while True:
-        edges = cut_lineage(star(star(edges, True), False))
+        edges = stored(star(star(edges, True), False))
         done += 1
         if done == steps:
             return edges
@@ -146,16 +163,48 @@ def smallest(links: DataFrame) -> DataFrame:
     return links.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("component"))
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, min_percent: int) -> DataFrame:
-    """The pairs (u, v) of representatives whose sketches are near and whose full sets are similar enough."""
-    odd = sets.select("class_id", "odd")
-    near = cut_lineage(pairs.join(odd.toDF("u", "odd_u"), "u").join(odd.toDF("v", "odd_v"), "v").where(sketches_near("odd_u", "odd_v")).select("u", "v"))
-    needed = cut_lineage(near.select("u").union(near.select("v")).distinct().toDF("class_id").join(sets.select("class_id", "text_key"), "class_id"))
+def comparison_blocks(placed: DataFrame, sets: DataFrame) -> DataFrame:
+    """A block for each class (class_id, block): classes of one block are often compared with the same others.
+
+    The largest bucket of a class is its home.  A home is cut into blocks of
+    about BLOCK_CLASSES classes, fewer where texts are long.
+    """
+    homes = placed.groupBy("class_id").agg(F.max(F.struct("n", "bucket")).alias("home")).join(sets.select("class_id", "n_shingles"), "class_id")
+    parts = F.ceil(F.log2(F.col("home.n") * F.greatest(F.lit(1.0), F.col("n_shingles") / BLOCK_SHINGLES) / BLOCK_CLASSES))
+    parts = F.greatest(F.lit(0), parts).cast("int")
+    return homes.select("class_id", F.xxhash64("home.bucket", parts, F.pmod(F.xxhash64("class_id"), F.pow(F.lit(2), parts).cast("long"))).alias("block"))
+
+
+def screened(pairs: DataFrame, odd: DataFrame) -> DataFrame:
+    """The pairs (u, v) whose odd sketches are near."""
+    return pairs.join(odd.toDF("u", "odd_u"), "u").join(odd.toDF("v", "odd_v"), "v").where(sketches_near("odd_u", "odd_v")).select("u", "v")
+
+
+def confirmed(pairs: DataFrame, blocks: DataFrame, sets: DataFrame, docs: DataFrame, width: int, min_percent: int) -> DataFrame:
+    """The pairs (u, v) of representatives whose full sets are similar enough.
+
+    Pairs of the same two blocks are compared together, so a text travels once
+    for each block it meets, not once for each pair.
+    """
+    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = []
+        for batch in batches:
+            rows = pa.Table.from_batches([*rest, batch]).combine_chunks()
+            last = int(np.searchsorted(rows["block"].to_numpy(), rows["block"][-1].as_py())) if len(rows) else 0
+            if last:
+                yield similar_in_blocks(rows.slice(0, last), width, min_percent)
+            rest = rows.slice(last).to_batches()
+        if rest:
+            yield similar_in_blocks(pa.Table.from_batches(rest).combine_chunks(), width, min_percent)
+
+    met = pairs.join(blocks.toDF("u", "block_u"), "u").join(blocks.toDF("v", "block_v"), "v").select(F.xxhash64("block_u", "block_v").alias("block"), "u", "v")
+    listed = cut_lineage(met.select("block", F.col("u").alias("node"), "v").union(met.select("block", "v", F.lit(None).cast("long")))
+                         .groupBy("block", "node").agg(F.collect_list("v").alias("others")))
+    needed = cut_lineage(listed.select(F.col("node").alias("class_id")).distinct().join(sets.select("class_id", "text_key"), "class_id"))
     texts = (docs.select(F.col("doc_id").alias("class_id"), text_key(F.col("text")).alias("text_key"), "text")
-             .join(broadcast_if_small(needed, 16), ["class_id", "text_key"]).dropDuplicates(["class_id"]).select("class_id", "text"))
-    both = near.join(texts.toDF("u", "text_u"), "u").join(texts.toDF("v", "text_v"), "v")
-    measured = both.select("u", "v", common_shingles(F.col("text_u"), F.col("text_v"), width).alias("m"))
-    return cut_lineage(measured.where(100 * F.col("m.common") >= min_percent * F.col("m.either")).select("u", "v"))
+             .join(broadcast_if_small(needed, 16), ["class_id", "text_key"]).dropDuplicates(["class_id"]).select(F.col("class_id").alias("node"), "text"))
+    rows = listed.join(texts, "node").select("block", "node", "others", "text").repartition("block").sortWithinPartitions("block", "node")
+    return cut_lineage(rows.mapInArrow(similar, "u long, v long"))
 
 
 def group_near_copies(docs: DataFrame, width: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
@@ -175,7 +224,15 @@ def group_near_copies(docs: DataFrame, width: int = SHINGLE_WORDS, min_percent:
     members = sets.select("class_id", F.explode("bands").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("class_id").alias("leader"), F.count("*").alias("n")).where("n > 1")
     placed = cut_lineage(salted_join(members, buckets, ["bucket"], F.xxhash64("class_id")))
-    links = contract(confirmed(placed.where("class_id != leader").select(F.col("class_id").alias("u"), F.col("leader").alias("v")).distinct(), sets, docs, width, min_percent), KNOWN_STEPS)
+    odd = sets.select("class_id", "odd")
+    small_odd = broadcast_if_small(odd, SKETCH_BITS // 8 + 8)
+    blocks = broadcast_if_small(cut_lineage(comparison_blocks(placed, sets)), 16)
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        return confirmed(pairs, blocks, sets, docs, width, min_percent)
+
+    led = placed.where("class_id != leader").select(F.col("class_id").alias("u"), F.col("leader").alias("v")).distinct()
+    links = contract(similar(screened(led, small_odd)), KNOWN_STEPS)
 
     def by_group() -> DataFrame:
         groups = smallest(links)
@@ -188,20 +245,19 @@ def group_near_copies(docs: DataFrame, width: int = SHINGLE_WORDS, min_percent:
         grouped = by_group()
         picks = grouped.groupBy("bucket").agg(F.max_by(F.struct(F.col("class_id").alias("v"), F.col("own").alias("own_v")), F.xxhash64("class_id", "bucket", F.lit(seed))).alias("pick"))
         met = salted_join(grouped, picks, ["bucket"], F.xxhash64("class_id")).where("own != pick.own_v").select(F.col("class_id").alias("u"), "pick.v").distinct()
-        more = confirmed(met, sets, docs, width, min_percent)
+        more = similar(screened(met, small_odd))
         if more.isEmpty():
             break
         links = contract(links.union(more), KNOWN_STEPS)
 
     # Members still outside their leader's group may link with any other of the bucket.
     grouped = by_group()
-    odd = sets.select("class_id", "odd")
     outside = grouped.where("own != first").join(odd, "class_id").select("bucket", F.col("class_id").alias("u"), F.col("own").alias("own_u"), F.col("odd").alias("odd_u"))
     others = grouped.where("class_id != leader").join(outside.select("bucket").distinct(), "bucket").join(odd, "class_id").select(
         "bucket", F.col("class_id").alias("v"), F.col("own").alias("own_v"), F.col("odd").alias("odd_v"))
     rest = outside.join(others, "bucket").where((F.col("own_u") != F.col("own_v")) & sketches_near("odd_u", "odd_v")).select(
         F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
-    groups = smallest(contract(links.union(confirmed(rest, sets, docs, width, min_percent))))
+    groups = smallest(contract(links.union(similar(rest))))
 
     ids = sets.select(*set_key, "class_id").join(groups.toDF("class_id", "component"), "class_id", "left").select(
         *set_key, F.coalesce("component", "class_id").alias("component"))
