@@ -7,10 +7,9 @@ value is then taken from the first row of each (entity, date) group and
 given to every row of that date, so two races on one date (or a team-mate's
 row in the same race) never leak into each other's history.
 
-Shuffles: one by driver_id (driver and driver-at-circuit windows share it,
-since hash partitioning on driver_id already clusters (driver_id,
-circuit_id)), one by constructor_id for the team windows, and a join with
-the chosen qualifying rows.  Filtering to one race or season happens after
+Windows run per entity and season, so no task holds all rows of one driver or
+team; what earlier seasons add comes from a table with a row per entity and
+season.  Filtering to one race or season happens after
 the windows, so history is never cut.
 """
 
@@ -146,45 +145,12 @@ def _frames(w: Window, size: int, current: bool):
     return w.rowsBetween(hi - size + 1, hi), w.rowsBetween(Window.unboundedPreceding, hi)
 
 
-def driver_state(e: DataFrame, current: bool, window: int = ROLLING_WINDOW, form: int = FORM_WINDOW) -> DataFrame:
-    """Driver aggregates over the history frame of each row, plus ``_n`` rows counted.
-
-    ``current=False``: frames end one row before the row (its history).
-    ``current=True``: frames end at the row (the state after it), for as-of lookups.
-    """
-    w = Window.partitionBy("driver_id").orderBy("race_date", "race_id")
-    pw, prior = _frames(w, window, current)
-    pf, _ = _frames(w, form, current)
-    dnf = F.when(_is_in("status", DRIVER_DNF_STATUSES), 1).otherwise(0)
-    mech = F.when(_is_in("status", MECHANICAL_DNF_STATUSES), 1).otherwise(0)
-    e = e.withColumn("_rn", F.row_number().over(w))
-    raw = {
-        "_pts5": F.avg("points").over(pw),
-        "_pos5": F.avg("position_order").over(pw),
-        "_posstd5": F.stddev_samp("position_order").over(pw),
-        "_trend": F.regr_slope(F.col("points"), -F.col("_rn").cast("double")).over(pw),
-        "_pts3": F.avg("points").over(pf),
-        "_pos3": F.avg("position_order").over(pf),
-        "_grid3": F.avg("grid").over(pf),
-        "_msstd5": F.stddev_samp("milliseconds").over(pw),
-        "_msavg5": F.avg("milliseconds").over(pw),
-        "_msmin5": F.min("milliseconds").over(pw),
-        "_dnf": F.avg(dnf).over(prior),
-        "_mech": F.avg(mech).over(prior),
-        "_lastdnf": F.max(F.when(dnf == 1, F.col("_rn"))).over(prior),
-        "_wetn": F.sum(F.when(F.col("wet"), 1).otherwise(0)).over(prior),
-        "_wetpts": F.avg(F.when(F.col("wet"), F.col("points"))).over(prior),
-    }
-    e = e.withColumns(raw)
-    return e.withColumn("_n", F.col("_rn") if current else F.col("_rn") - 1)
-
-
 DRIVER_STATE_COLS = ("_rn", "_n", "_pts5", "_pos5", "_posstd5", "_trend", "_pts3", "_pos3", "_grid3",
                      "_msstd5", "_msavg5", "_msmin5", "_dnf", "_mech", "_lastdnf", "_wetn", "_wetpts")
 
 
 def driver_features_from_state(e: DataFrame, min_history: int = MIN_HISTORY) -> DataFrame:
-    """F1-F8 from the driver aggregates of a row's history (``_n`` rows, last one numbered ``_n``)."""
+    """Driver features from the driver aggregates of a row's history (``_n`` rows, last one numbered ``_n``)."""
     n = F.col("_n")
     gate = n >= min_history
     out = {
@@ -210,52 +176,24 @@ def driver_features_from_state(e: DataFrame, min_history: int = MIN_HISTORY) ->
 
 
 def add_driver_features(e: DataFrame, window: int = ROLLING_WINDOW, form: int = FORM_WINDOW,
-                        min_history: int = MIN_HISTORY, chunked: bool = False) -> DataFrame:
-    """Driver windows (F1-F8) on entrant rows carrying race_date, points, status and ``wet``.
-
-    ``chunked`` windows each driver per season (for stores where one driver holds a large share of rows).
-    """
-    state = driver_state_chunked if chunked else driver_state
-    e = state(e, current=False, window=window, form=form)
+                        min_history: int = MIN_HISTORY) -> DataFrame:
+    """Driver windows on entrant rows carrying race_date, points, status and ``wet``."""
+    e = driver_state(e, current=False, window=window, form=form)
     e = _replace_with_first_of_date(e, list(DRIVER_STATE_COLS), ["driver_id"], ["race_id"])
     # at the first row of a date group, the rows before it are exactly the earlier-dated ones
     e = e.withColumn("_n", F.col("_rn") - 1)
     return driver_features_from_state(e, min_history)
 
 
-def track_state(e: DataFrame, current: bool) -> DataFrame:
-    w = Window.partitionBy("driver_id", "circuit_id").orderBy("race_date", "race_id")
-    _, prior = _frames(w, 1, current)
-    return e.withColumns({
-        "track_avg_points": F.avg("points").over(prior),
-        "track_avg_finish_pos": F.avg("position_order").over(prior),
-        "track_best_finish_pos": F.min("position_order").over(prior).cast("int"),
-        "track_experience_races": F.count(F.lit(1)).over(prior).cast("int"),
-    })
-
-
 TRACK_COLS = ("track_avg_points", "track_avg_finish_pos", "track_best_finish_pos", "track_experience_races")
 
 
-def add_track_features(e: DataFrame, chunked: bool = False) -> DataFrame:
-    """Driver-at-circuit history (F12), no minimum."""
-    e = (track_state_chunked if chunked else track_state)(e, current=False)
+def add_track_features(e: DataFrame) -> DataFrame:
+    """Driver-at-circuit history, no minimum."""
+    e = track_state(e, current=False)
     return _replace_with_first_of_date(e, list(TRACK_COLS), ["driver_id", "circuit_id"], ["race_id"])
 
 
-def team_state(e: DataFrame, current: bool, window: int = ROLLING_WINDOW) -> DataFrame:
-    w = Window.partitionBy("constructor_id").orderBy("race_date", "race_id", "driver_id")
-    pw, prior = _frames(w, window, current)
-    fin = F.when(_is_in("status", TEAM_DNF_STATUSES), 0).otherwise(1)
-    e = e.withColumns({
-        "_trn": F.row_number().over(w),
-        "_trows": F.collect_list(F.struct(F.col("race_id"),
-                                          F.coalesce(F.col("points"), F.lit(0.0)).cast("double").alias("pts"))).over(pw),
-        "_trel": F.avg(fin).over(prior),
-    })
-    return e.withColumn("_tn", F.col("_trn") if current else F.col("_trn") - 1)
-
-
 TEAM_STATE_COLS = ("_trn", "_tn", "_trows", "_trel")
 
 
@@ -270,10 +208,9 @@ def team_features_from_state(e: DataFrame, min_history: int = MIN_HISTORY) -> Da
     return e.withColumns(out).drop(*[c for c in TEAM_STATE_COLS if c in e.columns])
 
 
-def add_team_features(e: DataFrame, window: int = ROLLING_WINDOW, min_history: int = MIN_HISTORY,
-                      chunked: bool = False) -> DataFrame:
-    """Team windows (F9-F11): the last ``window`` result rows of the constructor before the race."""
-    e = (team_state_chunked if chunked else team_state)(e, current=False, window=window)
+def add_team_features(e: DataFrame, window: int = ROLLING_WINDOW, min_history: int = MIN_HISTORY) -> DataFrame:
+    """Team windows: the last ``window`` result rows of the constructor before the race."""
+    e = team_state(e, current=False, window=window)
     e = _replace_with_first_of_date(e, list(TEAM_STATE_COLS), ["constructor_id"], ["race_id", "driver_id"])
     e = e.withColumn("_tn", F.col("_trn") - 1)
     return team_features_from_state(e, min_history)
@@ -283,20 +220,24 @@ def _asof(history: DataFrame, probes: DataFrame, partition: list[str], order: li
           state_cols: list[str]) -> DataFrame:
     """For each probe row, the state of the latest history row dated strictly before it.
 
-    History and probes are unioned in one window partition, ordered by date
-    with probes first among equal dates; each probe takes the last non-NULL
-    state struct of the rows before it.  No pairs are formed: one sort per
-    partition, linear in its rows.
+    History and probes are unioned and windowed per season, ordered by date with
+    probes first among equal dates; each probe takes the last state of the rows
+    before it, or else the last one of earlier seasons.  No pairs are formed, and
+    no task holds all rows of one driver or team.
     """
     st = F.struct(*[F.col(c) for c in state_cols])
     h = history.select(*partition, "race_date", *order, st.alias("_st"), F.lit(1).alias("_kind"))
     p = probes.select(*partition, "race_date", *order,
                       F.lit(None).cast(h.schema["_st"].dataType).alias("_st"), F.lit(0).alias("_kind"))
-    w = (Window.partitionBy(*partition).orderBy("race_date", "_kind", *order)
-         .rowsBetween(Window.unboundedPreceding, -1))
-    u = h.unionByName(p).withColumn("_prev", F.last("_st", ignorenulls=True).over(w))
-    return (u.where(F.col("_kind") == 0)
-             .select(*partition, "race_date", *order, *[F.col(f"_prev.{c}").alias(c) for c in state_cols]))
+    u = h.unionByName(p).withColumn(CHUNK_COL, default_chunk())
+    part = [*partition, CHUNK_COL]
+    before = Window.orderBy(CHUNK_COL).partitionBy(*partition).rowsBetween(Window.unboundedPreceding, -1)
+    final = F.max_by(F.when(F.col("_kind") == 1, F.col("_st")), F.when(F.col("_kind") == 1, F.struct("race_date", *order)))
+    earlier = u.groupBy(*part).agg(final.alias("_final")).select(*part, F.last("_final", ignorenulls=True).over(before).alias("_earlier"))
+    w = Window.partitionBy(*part).orderBy("race_date", "_kind", *order).rowsBetween(Window.unboundedPreceding, -1)
+    u = u.withColumn("_prev", F.last("_st", ignorenulls=True).over(w)).where(F.col("_kind") == 0)
+    found = u.join(earlier, part).withColumn("_prev", F.coalesce("_prev", "_earlier"))
+    return found.select(*partition, "race_date", *order, *[F.col(f"_prev.{c}").alias(c) for c in state_cols])
 
 
 def asof_history_features(history: DataFrame, probes: DataFrame, min_history: int = MIN_HISTORY) -> DataFrame:
@@ -337,41 +278,47 @@ def default_chunk() -> Column:
 
 
 def chunked_rows(e: DataFrame, entity: list[str], order: list[str], halo: int, halo_cols: list[str],
-                 totals: dict[str, Column], maxima: dict[str, Column], chunk: Column | None = None) -> DataFrame:
+                 totals: dict[str, Column], maxima: dict[str, Column], latest: dict[str, Column],
+                 chunk: Column | None = None) -> DataFrame:
     """Split each entity's rows into chunks so that no window partition holds a whole entity.
 
     Returns the rows plus copies of the ``halo`` rows that precede each chunk
     (flag ``_halo``), keyed by (entity, chunk), with ``_rn`` the row's number
     within its entity.  For each name in ``totals`` the column ``_off_<name>``
-    is its sum over all earlier chunks; for ``maxima`` (values that may use
-    ``_off_n + _crn``) ``_offmax_<name>`` is the maximum.  The per-chunk
-    tables have one row per (entity, chunk), so a hot entity adds chunks, not
+    is its sum over all earlier chunks; for ``maxima`` ``_offmax_<name>`` is the
+    maximum, and for ``latest`` (flags) the number of the last flagged row.  The
+    per-chunk table has one row per (entity, chunk), so a hot entity adds chunks, not
     a bigger task.
     """
     e = e.withColumn(CHUNK_COL, chunk if chunk is not None else default_chunk())
     part = [*entity, CHUNK_COL]
-    e = e.withColumn("_crn", F.row_number().over(Window.partitionBy(*part).orderBy(*order)))
-    per_chunk = e.groupBy(*part).agg(F.count(F.lit(1)).alias("_cn"),
-                                     *[F.sum(v).alias(f"_t_{k}") for k, v in totals.items()])
-    w_prev = Window.partitionBy(*entity).orderBy(CHUNK_COL).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_chunk.select(
-        *part, "_cn", F.coalesce(F.sum("_cn").over(w_prev), F.lit(0)).alias("_off_n"),
-        *[F.coalesce(F.sum(f"_t_{k}").over(w_prev), F.lit(0)).alias(f"_off_{k}") for k in totals])
+    w = Window.partitionBy(*part)
+    e = e.withColumns({"_crn": F.row_number().over(w.orderBy(*order)), "_cn": F.count(F.lit(1)).over(w)})
+    last_rows = F.collect_list(F.when(F.col("_crn") > F.col("_cn") - halo, F.struct(F.col("_crn").cast("long").alias("_rn"), *halo_cols)))
+    per_chunk = e.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"), last_rows.alias("_tail"),
+                                     *[F.sum(v).alias(f"_t_{k}") for k, v in totals.items()],
+                                     *[F.max(v).alias(f"_m_{k}") for k, v in maxima.items()],
+                                     *[F.max(F.when(v, F.col("_crn"))).alias(f"_l_{k}") for k, v in latest.items()])
+    by_chunk = Window.partitionBy(*entity).orderBy(CHUNK_COL)
+    w_prev = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_chunk.withColumn("_off_n", F.coalesce(F.sum("_n").over(w_prev), F.lit(0)))
+    offsets = offsets.withColumn("_tail", F.transform("_tail", lambda x: x.withField("_rn", x["_rn"] + F.col("_off_n"))))
+    # each earlier chunk has a row at least, so the last `halo` chunks hold the last `halo` rows
+    near = F.flatten(F.collect_list("_tail").over(by_chunk.rowsBetween(-max(halo, 1), -1)))
+    offsets = offsets.select(
+        *part, "_off_n", near.alias("_before"),
+        *[F.coalesce(F.sum(f"_t_{k}").over(w_prev), F.lit(0)).alias(f"_off_{k}") for k in totals],
+        *[F.max(f"_m_{k}").over(w_prev).alias(f"_offmax_{k}") for k in maxima],
+        *[F.max(F.col("_off_n") + F.col(f"_l_{k}")).over(w_prev).alias(f"_offmax_{k}") for k in latest])
     e = e.join(offsets, part).withColumn("_rn", F.col("_off_n") + F.col("_crn"))
-    if maxima:
-        chunk_max = e.groupBy(*part).agg(*[F.max(v).alias(f"_m_{k}") for k, v in maxima.items()])
-        chunk_max = chunk_max.select(*part, *[F.max(f"_m_{k}").over(w_prev).alias(f"_offmax_{k}") for k in maxima])
-        e = e.join(chunk_max, part)
-    e = e.withColumn("_halo", F.lit(False))
     if halo <= 0:
-        return e
-    tail = e.where(F.col("_crn") > F.col("_cn") - halo).select(*part, "_crn", "_cn", "_rn", *halo_cols)
-    w_tail = Window.partitionBy(*entity).orderBy("_rn").rowsBetween(-halo, -1)
-    firsts = (tail.withColumn("_prev", F.collect_list(F.struct("_rn", *halo_cols)).over(w_tail))
-              .where(F.col("_crn") == F.greatest(F.col("_cn") - halo + 1, F.lit(1)))
-              .select(*part, F.explode("_prev").alias("_p")))
-    halo_rows = firsts.select(*part, "_p.*").withColumn("_halo", F.lit(True))
-    return e.unionByName(halo_rows, allowMissingColumns=True)
+        return e.drop("_before").withColumn("_halo", F.lit(False))
+    # the first row of a chunk unfolds into the rows before it and itself (NULL)
+    own = F.array(F.lit(None).cast(e.schema["_before"].dataType.elementType))
+    before = F.filter("_before", lambda x: x["_rn"] > F.col("_off_n") - halo)
+    e = e.withColumn("_copy", F.explode(F.when(F.col("_crn") == 1, F.concat(before, own)).otherwise(own))).drop("_before")
+    copied = F.col("_copy").isNotNull()
+    return e.withColumns({c: F.when(copied, F.col("_copy")[c]).otherwise(F.col(c)) for c in ["_rn", *halo_cols]} | {"_halo": copied}).drop("_copy")
 
 
 def _chunk_total(k: str) -> Column:
@@ -384,10 +331,15 @@ def _drop_chunk_columns(c: DataFrame, extra: list[str]) -> DataFrame:
     return c.drop(*drop, CHUNK_COL, "_crn", "_cn", "_halo", *extra)
 
 
-def driver_state_chunked(e: DataFrame, current: bool, window: int = ROLLING_WINDOW, form: int = FORM_WINDOW,
+def driver_state(e: DataFrame, current: bool, window: int = ROLLING_WINDOW, form: int = FORM_WINDOW,
                          chunk: Column | None = None) -> DataFrame:
-    """``driver_state`` computed per (driver, season chunk): the last rows of earlier chunks come in
-    as a halo for the sliding frames, and the unbounded frames add the totals of earlier chunks."""
+    """Driver aggregates over the history frame of each row, plus ``_n`` rows counted.
+
+    ``current=False``: frames end one row before the row (its history).
+    ``current=True``: frames end at the row (the state after it), for as-of lookups.
+    Windows run per (driver, season): the last rows of earlier seasons come in as a
+    halo for the sliding frames, and the unbounded frames add the totals of earlier seasons.
+    """
     dnf = F.when(_is_in("status", DRIVER_DNF_STATUSES), 1).otherwise(0)
     mech = F.when(_is_in("status", MECHANICAL_DNF_STATUSES), 1).otherwise(0)
     wet = F.when(F.col("wet"), 1).otherwise(0)
@@ -396,7 +348,7 @@ def driver_state_chunked(e: DataFrame, current: bool, window: int = ROLLING_WIND
               "wetcnt": F.when(wet_pts.isNotNull(), 1).otherwise(0)}
     c = chunked_rows(e, ["driver_id"], ["race_date", "race_id"], window,
                      ["points", "position_order", "grid", "milliseconds"], totals,
-                     {"lastdnf": F.when(dnf == 1, F.col("_off_n") + F.col("_crn"))}, chunk)
+                     {}, {"lastdnf": dnf == 1}, chunk)
     w = Window.partitionBy("driver_id", CHUNK_COL).orderBy("_rn")
     pw, _ = _frames(w, window, current)
     pf, _ = _frames(w, form, current)
@@ -433,13 +385,13 @@ def driver_state_chunked(e: DataFrame, current: bool, window: int = ROLLING_WIND
     return _drop_chunk_columns(c, [])
 
 
-def track_state_chunked(e: DataFrame, current: bool, chunk: Column | None = None) -> DataFrame:
-    """``track_state`` per (driver, circuit, season chunk), earlier chunks entering as offsets."""
+def track_state(e: DataFrame, current: bool, chunk: Column | None = None) -> DataFrame:
+    """Aggregates of a driver at a circuit, per season, earlier seasons entering as offsets."""
     pts, pos = F.col("points"), F.col("position_order")
     totals = {"pts": pts, "ptscnt": F.when(pts.isNotNull(), 1).otherwise(0),
               "pos": pos, "poscnt": F.when(pos.isNotNull(), 1).otherwise(0)}
     # the best (lowest) finish of earlier chunks is minus the maximum of minus the finish
-    c = chunked_rows(e, ["driver_id", "circuit_id"], ["race_date", "race_id"], 0, [], totals, {"negbest": -pos}, chunk)
+    c = chunked_rows(e, ["driver_id", "circuit_id"], ["race_date", "race_id"], 0, [], totals, {"negbest": -pos}, {}, chunk)
     w = Window.partitionBy("driver_id", "circuit_id", CHUNK_COL).orderBy("_rn")
     _, prior = _frames(w, 1, current)
     c = c.withColumns({
@@ -458,13 +410,13 @@ def track_state_chunked(e: DataFrame, current: bool, chunk: Column | None = None
     return _drop_chunk_columns(c, ["_rn"])
 
 
-def team_state_chunked(e: DataFrame, current: bool, window: int = ROLLING_WINDOW,
+def team_state(e: DataFrame, current: bool, window: int = ROLLING_WINDOW,
                        chunk: Column | None = None) -> DataFrame:
-    """``team_state`` per (team, season chunk), with a halo of the team's last rows before each chunk."""
+    """Team aggregates per season, with a halo of the team's last rows before each season."""
     fin = F.when(_is_in("status", TEAM_DNF_STATUSES), 0).otherwise(1)
     pts = F.coalesce(F.col("points"), F.lit(0.0)).cast("double")
     c = chunked_rows(e.withColumn("_pts", pts), ["constructor_id"], ["race_date", "race_id", "driver_id"], window,
-                     ["race_id", "_pts"], {"fin": fin}, {}, chunk)
+                     ["race_id", "_pts"], {"fin": fin}, {}, {}, chunk)
     w = Window.partitionBy("constructor_id", CHUNK_COL).orderBy("_rn")
     pw, prior = _frames(w, window, current)
     c = c.withColumns({
@@ -480,37 +432,15 @@ def team_state_chunked(e: DataFrame, current: bool, window: int = ROLLING_WINDOW
     return _drop_chunk_columns(c, ["_rn", "_pts"])
 
 
-# Rows of one driver or team above which its windows are split per season.
-HOT_ENTITY_ROWS = 2_000_000
-
-
-def largest_entity_rows(results: DataFrame) -> int:
-    """Most result rows held by one driver or one team (a partial aggregate, one small job)."""
-    d = results.groupBy("driver_id").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).scalar()
-    c = results.groupBy("constructor_id").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).scalar()
-    row = results.sparkSession.range(1).select(F.greatest(d, c)).first()[0]
-    return int(row or 0)
-
-
 def feature_frame(results: DataFrame, races: DataFrame, drivers: DataFrame, qualifying: DataFrame,
-                  weather: DataFrame | None = None, chunked: bool | None = None,
-                  hot_entity_rows: int = HOT_ENTITY_ROWS) -> DataFrame:
-    """Entrant rows with their own result, race context and all 26 features.
-
-    ``chunked=True`` runs the driver, track and team windows per season chunk:
-    same values, more stages, but no task ever holds all rows of one driver or
-    team.  ``None`` decides from the data: chunks are used when one driver or
-    team holds more than ``hot_entity_rows`` result rows.
-    """
-    if chunked is None:
-        chunked = largest_entity_rows(results) > hot_entity_rows
+                  weather: DataFrame | None = None) -> DataFrame:
+    """Entrant rows with their own result, race context and all 26 features."""
     e = entrants(results, races, drivers)
     if weather is not None:
         e = e.join(wet_races(weather), "race_id", "left").withColumn("wet", F.coalesce("wet", F.lit(False)))
     else:
         e = e.withColumn("wet", F.lit(False))
-    e = add_track_features(add_driver_features(e, chunked=chunked), chunked=chunked)
-    e = add_team_features(e, chunked=chunked)
+    e = add_team_features(add_track_features(add_driver_features(e)))
     e = e.join(qualifying_features(chosen_qualifying(qualifying)), ["race_id", "driver_id"], "left")
     e = e.withColumn("overall_strength_index",
                      overall_index_expr(F.col("driver_performance_index"),
@@ -520,9 +450,9 @@ def feature_frame(results: DataFrame, races: DataFrame, drivers: DataFrame, qual
 
 
 def feature_table(results: DataFrame, races: DataFrame, drivers: DataFrame, qualifying: DataFrame,
-                  weather: DataFrame | None = None, chunked: bool | None = None) -> DataFrame:
+                  weather: DataFrame | None = None) -> DataFrame:
     """race_id, driver_id, constructor_id and the 26 features, one row per entrant."""
-    return feature_frame(results, races, drivers, qualifying, weather, chunked).select(
+    return feature_frame(results, races, drivers, qualifying, weather).select(
         "race_id", "driver_id", "constructor_id", *FEATURES)
 
 

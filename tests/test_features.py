@@ -145,32 +145,33 @@ def test_upcoming_entries_never_enter_history(spark, small):
     assert out.count() > 0
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
-def test_season_chunked_windows_match(spark, scale):
-    """Chunked windows (one partition per entity and season, earlier rows as halo and offsets) equal the plain ones."""
-    import os
+@pytest.mark.parametrize("state, entity, cols", [
+    (FT.driver_state, "driver_id", FT.DRIVER_STATE_COLS), (FT.track_state, "driver_id", FT.TRACK_COLS),
+    (FT.team_state, "constructor_id", FT.TEAM_STATE_COLS)])
+@pytest.mark.parametrize("current", [False, True])
+def test_windows_per_season_equal_windows_over_all_rows(spark, medium, state, entity, cols, current):
     from paddock.sources.tables import Tables
-    t = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], scale))
-    plain = FT.feature_table(t.results, t.races, t.drivers, t.qualifying, t.weather)
-    chunked = FT.feature_table(t.results.repartition(5), t.races, t.drivers, t.qualifying, t.weather, chunked=True)
-    a = {(r["race_id"], r["driver_id"]): r for r in plain.collect()}
-    b = {(r["race_id"], r["driver_id"]): r for r in chunked.collect()}
-    assert a.keys() == b.keys()
-    for k, ra in a.items():
-        rb = b[k]
-        for f in FT.FEATURES:
-            x, y = ra[f], rb[f]
-            assert (x is None) == (y is None), (k, f, x, y)
-            if x is not None:
-                assert float(x) == pytest.approx(float(y), rel=1e-9, abs=1e-9), (k, f)
+    t = Tables(spark, medium)
+    e = FT.entrants(t.results, t.races, t.drivers).withColumn("wet", F.col("race_id") % 3 == 0)
+    key = ["race_id", "driver_id"]
+    whole = {(r[0], r[1]): r for r in state(e, current, chunk=F.lit(0)).select(*key, *cols).collect()}
+    split = {(r[0], r[1]): r for r in state(e.repartition(5), current).select(*key, *cols).collect()}
+    assert whole.keys() == split.keys()
+    for k, a in whole.items():
+        for c in cols:
+            x, y = a[c], split[k][c]
+            if x is None or isinstance(x, list):
+                assert x == y, (k, c)
+            else:
+                assert float(x) == pytest.approx(float(y), rel=1e-9, abs=1e-7), (k, c)
 
 
 def test_chunks_finer_than_a_season(spark):
     rows = [(i + 1, dt.date(2025, 1, 5) + dt.timedelta(days=9 * i), 1 + i % 3, 1 + i % 4, 1 + (i * 7) % 10,
              float((i * 13) % 26), 57, 5500000 + i) for i in range(40)]
     e = _rows(spark, rows).withColumn("status", F.when(F.col("race_id") % 7 == 0, "Engine").otherwise("Finished"))
-    plain = FT.driver_state(e, current=False).select("race_id", *FT.DRIVER_STATE_COLS)
-    fine = FT.driver_state_chunked(e, current=False, chunk=F.month("race_date")).select("race_id", *FT.DRIVER_STATE_COLS)
+    plain = FT.driver_state(e, current=False, chunk=F.lit(0)).select("race_id", *FT.DRIVER_STATE_COLS)
+    fine = FT.driver_state(e, current=False, chunk=F.month("race_date")).select("race_id", *FT.DRIVER_STATE_COLS)
     a = {r["race_id"]: r for r in plain.collect()}
     b = {r["race_id"]: r for r in fine.collect()}
     for k in a:
@@ -181,18 +182,6 @@ def test_chunks_finer_than_a_season(spark):
                 assert float(x) == pytest.approx(float(y), rel=1e-9, abs=1e-9), (k, c)
 
 
-def test_hot_entities_switch_to_chunked_windows(spark, small):
-    from paddock.sources.tables import Tables
-    t = Tables(spark, small)
-    n = FT.largest_entity_rows(t.results)
-    assert n == t.results.groupBy("constructor_id").count().agg(F.max("count")).first()[0]
-    hot = FT.feature_frame(t.results, t.races, t.drivers, t.qualifying, t.weather, hot_entity_rows=1)
-    plan = hot._jdf.queryExecution().optimizedPlan().toString()
-    assert "_chunk" in plan
-    cold = FT.feature_frame(t.results, t.races, t.drivers, t.qualifying, t.weather)
-    assert "_chunk" not in cold._jdf.queryExecution().optimizedPlan().toString()
-
-
 DERIVED = {"training_set": ["race_id", "driver_id"], "feature_sample": ["race_id", "driver_id"],
            "feature_coverage": ["race_id"], "feature_correlation": ["feature_a", "feature_b"],
            "feature_histogram": ["feature", "bin"], "results_history": ["race_id", "driver_id"],
