@@ -1,18 +1,20 @@
 """Log-probabilities of texts under a hierarchical Pitman-Yor language model.
 
-Every context is a restaurant whose customers are the tokens that follow it;
-new tables send a customer to the parent restaurant that all contexts share,
-whose own parent is uniform over the vocabulary.  Contexts are the previous
-token, hashed to CONTEXTS restaurants, so their number never grows.
-
-Seating is sampled by Gibbs steps that draw all tables of one word at a time,
-given the table totals of every restaurant.  A word's seating then depends on
-that word's counts alone, so the vocabulary is dealt over the cluster; only the
-totals, a few numbers per restaurant, pass through the driver.  Table counts
-are averaged over the samples before they become probabilities.
-
-Frequent words (FREQUENT at most) are scored from a table each task holds; all
-other tokens are joined to the vocabulary.
+Every word is the context of what follows it: a restaurant of its own, whose
+customers are the tokens after it.  New tables send a customer to the parent
+restaurant that all contexts share, whose own parent is uniform over the
+vocabulary.  As each text begins and ends with the same token, a word is a
+context as often as it occurs.
+
+Seating is sampled in sweeps: the tables of every pair of words are drawn given
+the totals of its two words, then the totals are added up again.  A pair seen
+once always has one table, so sweeps read the repeated pairs alone.  Counts,
+tables and totals are Spark tables; three sums a sweep reach the driver.
+
+The probability of a text is a product of one factor per word (back-off of the
+word as context, times its chance in the shared restaurant) and one per pair
+(what the pair adds to that).  Both are looked up by key: the most frequent in
+a table each task holds, all others by a join.
 """
 
 from __future__ import annotations
@@ -24,20 +26,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.corpus import cut_lineage, documents, text_key
-from paddock.llm.words import Texts, mix, slices, words
+from paddock.llm.corpus import broadcast_if_small, documents, stored, text_key
+from paddock.llm.words import Texts, slices, words
 
-CONTEXTS = 64
-FREQUENT = 1 << 16
+FREQUENT = 1 << 18
 DISCOUNT = 0.65
 STRENGTH = 10.0
 SAMPLES = 4
 END = np.uint64(0x656E64)
 COUNTED_BYTES = 8 << 20
+PAIR_KEY = "word ^ (shiftleft(context, 1) | shiftrightunsigned(context, 63))"
 
 
 def tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, hash and context of every token: the words in lower case, then one end."""
+    """Text, hash and context of every token: the words in lower case, then one end; the context is the token before."""
     found = words(texts.lowered())
     at = np.arange(len(found.row)) + found.row
     size = len(found.row) + len(texts)
@@ -46,12 +48,17 @@ def tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     row[at] = found.row
     ends = found.first[1:] + np.arange(len(texts))
     row[ends] = np.arange(len(texts))
-    before = np.r_[END, token[:-1]]
-    return row, token.view(np.int64), (mix(before) % np.uint64(CONTEXTS)).astype(np.int32)
+    return row, token.view(np.int64), np.r_[END, token[:-1]].view(np.int64)
 
 
-def count_tokens(docs: DataFrame) -> DataFrame:
-    """How often each token follows each context: word, context, n; added up in every task first."""
+def pair_keys(token: np.ndarray, context: np.ndarray) -> np.ndarray:
+    """PAIR_KEY of each token and its context."""
+    before = context.view(np.uint64)
+    return token ^ ((before << np.uint64(1)) | (before >> np.uint64(63))).view(np.int64)
+
+
+def count_pairs(docs: DataFrame) -> DataFrame:
+    """How often each token follows each other one: word, context, n; added up in every task first."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column(0), COUNTED_BYTES):
@@ -61,7 +68,7 @@ def count_tokens(docs: DataFrame) -> DataFrame:
                 first = np.flatnonzero(np.r_[True, (token[1:] != token[:-1]) | (context[1:] != context[:-1])])
                 yield pa.RecordBatch.from_arrays([pa.array(token[first]), pa.array(context[first]), pa.array(np.diff(np.r_[first, len(token)]))], ["word", "context", "n"])
 
-    return docs.select("text").mapInArrow(run, "word long, context int, n long").groupBy("word", "context").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(run, "word long, context long, n long").groupBy("word", "context").agg(F.sum("n").alias("n"))
 
 
 def draw_tables(n: np.ndarray, pull: np.ndarray, rng: np.random.Generator) -> np.ndarray:
@@ -82,69 +89,102 @@ def draw_tables(n: np.ndarray, pull: np.ndarray, rng: np.random.Generator) -> np
     return tables
 
 
-def seat(counts: Column, word: Column, totals: dict) -> Column:
-    """Average tables of a word in each of its contexts (in their order), and in the shared restaurant."""
-    @F.arrow_udf("struct<tables:array<double>,shared:double>")
-    def run(counts: pa.Array, word: pa.Array) -> pa.Array:
-        size = counts.value_lengths().to_numpy()
-        row, flat = np.repeat(np.arange(len(counts)), size), counts.flatten()
-        context, n = flat.field("context").to_numpy(), flat.field("n").to_numpy()
-        rng = np.random.default_rng(abs(int(word[0].as_py())))
-        new = STRENGTH + DISCOUNT * totals["tables"][context]
-        uniform = (STRENGTH + DISCOUNT * totals["shared"]) / (totals["words"] + 1)
-        customers = np.bincount(row, minlength=len(counts)).astype(float)
-        shared = np.ones(len(counts))
-        sums = np.zeros(len(n)), np.zeros(len(counts))
-        for sample in range(SAMPLES + 1):  # the first only leaves the starting state
-            parent = (np.maximum(customers - DISCOUNT * shared, 0) + uniform) / (STRENGTH + totals["tables"].sum())
-            tables = draw_tables(n, new * parent[row], rng)
-            customers = np.bincount(row, tables, minlength=len(counts))
-            shared = draw_tables(customers, np.full(len(counts), uniform), rng)
-            if sample:
-                sums[0][:] += tables / SAMPLES
-                sums[1][:] += shared / SAMPLES
-        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(size)].astype(np.int32)), pa.array(sums[0])), pa.array(sums[1])], ["tables", "shared"])
-
-    return run(counts, word)
+def mean_tables(word: Column, n: Column, rooms: Column, parents: Column, sweep: int) -> Column:
+    """Tables of n customers, on average over one draw for each pair of a room and a parent chance."""
+    @F.arrow_udf("double")
+    def run(word: pa.Array, n: pa.Array, rooms: pa.Array, parents: pa.Array) -> pa.Array:
+        if not len(n):
+            return pa.array([], pa.float64())
+        rng = np.random.default_rng([abs(word[0].as_py()), sweep])
+        pulls = (rooms.flatten().to_numpy() * parents.flatten().to_numpy()).reshape(len(n), -1).T
+        customers = n.to_numpy()
+        return pa.array(np.mean([draw_tables(customers, pull, rng) for pull in pulls], axis=0))
+
+    return run(word, n, rooms, parents)
+
+
+def per_word(pairs: DataFrame, **sums: tuple[Column, Column]) -> DataFrame:
+    """Sums for each word: of the first column over pairs where it follows, of the second over those where it is the context."""
+    side = lambda word, k: F.struct(F.col(word).alias("word"), *(columns[k].alias(name) for name, columns in sums.items()))
+    sides = pairs.select(F.explode(F.array(side("word", 0), side("context", 1))).alias("s")).select("s.*")
+    return sides.groupBy("word").agg(*(F.sum(name).alias(name) for name in sums))
+
+
+def beside_words(pairs: DataFrame, vocabulary: DataFrame, room: Column, parent: Column) -> DataFrame:
+    """pairs with `room` of the context and `parent` of the word; both are NULL for words that occur once."""
+    known = vocabulary.where("n > 1").select("word", room.alias("room"), parent.alias("parent"))
+    known = broadcast_if_small(known, 16, 32 << 20)
+    return (pairs.join(known.select(F.col("word").alias("context"), "room"), "context", "left")
+            .join(known.select("word", "parent"), "word", "left"))
 
 
 def restaurant_totals(vocabulary: DataFrame) -> dict:
-    """Customers and tables of each restaurant: one row per context reaches the driver."""
-    entry = F.explode(F.arrays_zip("counts", "tables")).alias("e")
-    rows = vocabulary.select(entry).groupBy("e.counts.context").agg(F.sum("e.counts.n").alias("n"), F.sum("e.tables").alias("t")).collect()
-    n, t = np.zeros(CONTEXTS), np.zeros(CONTEXTS)
-    for r in rows:
-        n[r["context"]], t[r["context"]] = r["n"], r["t"]
-    size, shared = vocabulary.agg(F.count("*"), F.sum("shared")).first()
-    return {"customers": n, "tables": t, "words": size, "shared": shared or 0.0}
-
-
-def train(docs: DataFrame) -> tuple[DataFrame, dict]:
-    """The vocabulary (word, n, `parent`: probability in the shared restaurant, `own`: what each context adds) and the totals."""
-    counted = cut_lineage(count_tokens(docs).groupBy("word").agg(F.sum("n").alias("n"), F.collect_list(F.struct("context", "n")).alias("counts")))
-    first = counted.withColumns({"tables": F.transform("counts", lambda c: F.lit(1.0)), "shared": F.lit(1.0)})
-    totals = restaurant_totals(first)
-    seated = cut_lineage(counted.withColumn("s", seat(F.col("counts"), F.col("word"), totals)).select("word", "n", "counts", "s.*"))
-    totals = restaurant_totals(seated)
-    customers = F.aggregate("tables", F.lit(0.0), lambda a, t: a + t)
-    uniform = (STRENGTH + DISCOUNT * totals["shared"]) / (totals["words"] + 1)
-    parent = (customers - DISCOUNT * F.col("shared") + uniform) / (STRENGTH + float(totals["tables"].sum()))
-    weight = F.array(*(F.lit(float(1 / (STRENGTH + n))) for n in totals["customers"]))
-    own = F.transform(F.arrays_zip("counts", "tables"), lambda e: F.struct(
-        e["counts"]["context"].alias("context"), ((e["counts"]["n"] - DISCOUNT * e["tables"]) * F.get(weight, e["counts"]["context"])).alias("p")))
-    totals["unknown"] = uniform / (STRENGTH + totals["tables"].sum())
-    totals["back_off"] = (STRENGTH + DISCOUNT * totals["tables"]) / (STRENGTH + totals["customers"])
-    return seated.select("word", "n", parent.alias("parent"), own.alias("own")), totals
-
-
-def frequent_table(vocabulary: DataFrame) -> tuple[np.ndarray, ...]:
-    """Hashes (ascending), counts, what each context adds, and shared probability of the FREQUENT most frequent words."""
-    top = vocabulary.orderBy(F.desc("n"), "word").limit(FREQUENT).orderBy("word").toArrow().combine_chunks()
-    own = top["own"].combine_chunks()
-    chance = np.zeros((len(top), CONTEXTS), np.float32)
-    flat = own.flatten()
-    chance[np.repeat(np.arange(len(top)), own.value_lengths().to_numpy()), flat.field("context").to_numpy()] = flat.field("p").to_numpy()
-    return top["word"].to_numpy(), top["n"].to_numpy(), chance, top["parent"].to_numpy()
+    """Tokens, words, tables of all contexts and of the shared restaurant, and what follows from them for all words."""
+    size, tokens, tables, shared = vocabulary.agg(F.count("*"), F.sum("n"), F.sum("served"), F.sum("shared")).first()
+    uniform = (STRENGTH + DISCOUNT * (shared or 0.0)) / (size + 1)
+    return {"words": size, "tokens": tokens or 0, "uniform": uniform, "below": STRENGTH + (tables or 0.0), "unknown": uniform / (STRENGTH + (tables or 0.0))}
+
+
+def train(docs: DataFrame) -> tuple[DataFrame, DataFrame, dict]:
+    """The model of a corpus: its vocabulary, its pairs and the totals.
+
+    The vocabulary has word, n, `room` (what draws customers of this context to
+    a new table) and `parent` (the word's chance in the shared restaurant); a
+    context backs off with probability room / (STRENGTH + n).  Pairs have word,
+    context, n and `tables`, averaged over the samples.
+    """
+    room = STRENGTH + DISCOUNT * F.col("tables")
+    parent = lambda totals: (F.col("served") - DISCOUNT * F.col("shared") + totals["uniform"]) / totals["below"]
+    none, one, once = F.lit(0.0), F.lit(1.0), (F.col("n") == 1).cast("double")
+    pairs = stored(count_pairs(docs))
+    repeated = pairs.where("n > 1")
+    fixed = stored(per_word(pairs, n=(F.col("n"), F.lit(0).cast("long")), served_once=(once, none), tables_once=(none, once), served=(one, none), tables=(none, one)))
+
+    def add_up(seated: DataFrame, before: DataFrame) -> DataFrame:
+        new = per_word(seated, served=(F.col("drawn"), none), tables=(none, F.col("drawn")))
+        return before.drop("served", "tables").join(new, "word", "left").withColumns(
+            {c: F.col(f"{c}_once") + F.coalesce(c, none) for c in ("served", "tables")})
+
+    state = fixed.withColumns({"shared": one, "all_shared": none, "rooms": F.array().cast("array<double>"), "parents": F.array().cast("array<double>")})
+    totals = restaurant_totals(state)
+    for sweep in range(SAMPLES):
+        beside = beside_words(repeated, state, room, parent(totals))
+        seated = beside.withColumn("drawn", mean_tables(F.col("word"), F.col("n"), F.array("room"), F.array("parent"), sweep))
+        shared = mean_tables(F.col("word"), F.col("served"), F.array(F.lit(totals["uniform"])), F.array(one), sweep)
+        state = stored(add_up(seated, state).withColumn("shared", shared))
+        totals = restaurant_totals(state)
+        state = state.withColumns({"all_shared": F.col("all_shared") + F.col("shared"), "rooms": F.array_append("rooms", room), "parents": F.array_append("parents", parent(totals))})
+
+    beside = beside_words(repeated, state, F.col("rooms"), F.col("parents"))
+    seated = stored(beside.select("word", "context", "n", mean_tables(F.col("word"), F.col("n"), F.col("room"), F.col("parent"), SAMPLES).alias("drawn")))
+    state = stored(add_up(seated, state).select("word", "n", "served", "tables", F.least(F.col("all_shared") / SAMPLES, "served").alias("shared")))
+    totals = restaurant_totals(state)
+    pairs = seated.withColumnRenamed("drawn", "tables").unionByName(pairs.where("n = 1").withColumn("tables", one))
+    return state.select("word", "n", room.alias("room"), parent(totals).alias("parent")), pairs, totals
+
+
+def factors(vocabulary: DataFrame, pairs: DataFrame, totals: dict) -> DataFrame:
+    """What each known word and pair adds to the logarithms of a text of unknown words: key, n, known, base, score."""
+    alone = vocabulary.select(F.col("word").alias("key"), "n", F.lit(1).alias("known"), F.log10(2 * F.col("n") + 1).alias("base"),
+                              F.log10(F.col("room") / (STRENGTH + F.col("n")) * F.col("parent") / totals["unknown"]).alias("score"))
+    rare = STRENGTH + DISCOUNT, (1 - DISCOUNT + totals["uniform"]) / totals["below"]
+    usual = F.coalesce("room", F.lit(rare[0])) * F.coalesce("parent", F.lit(rare[1]))
+    together = beside_words(pairs, vocabulary, F.col("room"), F.col("parent")).select(
+        F.expr(PAIR_KEY).alias("key"), "n", F.lit(0).alias("known"), F.lit(0.0).alias("base"), F.log10(1 + (F.col("n") - DISCOUNT * F.col("tables")) / usual).alias("score"))
+    return alone.unionByName(together)
+
+
+def frequent_from(vocabulary: DataFrame, pairs: DataFrame) -> int:
+    """The least count that at most FREQUENT words and pairs reach, in steps of a sixteenth of a doubling."""
+    step = F.floor(16 * F.log2("n")).alias("step")
+    counts = vocabulary.select(step).unionByName(pairs.select(step)).groupBy("step").count().orderBy(F.desc("step")).collect()
+    total, least = 0, 1 + max((r["step"] for r in counts), default=0)
+    for r in counts:
+        total += r["count"]
+        if total > FREQUENT:
+            break
+        least = r["step"]
+    return int(np.ceil(2 ** (least / 16)))
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -156,56 +196,51 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     10 ** (-score / n_tokens).  A NULL or empty text is one end token.
     """
     spark = docs.sparkSession
-    vocabulary, totals = train(training)
-    vocabulary = cut_lineage(vocabulary)
-    total = float(totals["customers"].sum())
-    below = total + 0.5 * (totals["words"] + 1)
-    table = spark.sparkContext.broadcast((*frequent_table(vocabulary), totals["back_off"]))
+    vocabulary, pairs, totals = train(training)
+    found, least = factors(vocabulary, pairs, totals), frequent_from(vocabulary, pairs)
+    top = found.where(F.col("n") >= least).toArrow().sort_by("key")
+    table = spark.sparkContext.broadcast(tuple(top[c].to_numpy() for c in ("key", "known", "base", "score")))
 
     def look_up(part: Texts):
         known = table.value[0]
         row, token, context = tokens(part)
-        place = np.minimum(np.searchsorted(known, token), max(0, len(known) - 1))
-        hit = known[place] == token if len(known) else np.zeros(len(token), bool)
-        return row, token, context, place, hit
+        key = np.r_[token, pair_keys(token, context)]
+        place = np.minimum(np.searchsorted(known, key), max(0, len(known) - 1))
+        return row, key, place, known[place] == key if len(known) else np.zeros(len(key), bool)
 
-    @F.arrow_udf("struct<n_tokens:bigint,n_known:bigint,base:double,score:double>")
+    @F.arrow_udf("struct<n_tokens:bigint,known:double,base:double,score:double>")
     def common(texts: pa.Array) -> pa.Array:
         out = []
         for part in slices(texts):
-            _, count, own, parent, back_off = table.value
-            row, token, context, place, hit = look_up(part)
-            at, c = place[hit], context[hit]
-            sums = lambda v: np.bincount(row[hit], v, minlength=len(part))
-            out.append((np.bincount(row, minlength=len(part)), np.bincount(row[hit], minlength=len(part)),
-                        sums(np.log10((count[at] + 0.5) / below)), sums(np.log10(own[at, c] + back_off[c] * parent[at]))))
-        return pa.StructArray.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out)], ["n_tokens", "n_known", "base", "score"])
-
-    @F.arrow_udf("array<struct<word:bigint,context:int>>")
+            row, _, place, hit = look_up(part)
+            rows = np.r_[row, row][hit]
+            out.append((np.bincount(row, minlength=len(part)), *(np.bincount(rows, v[place[hit]], minlength=len(part)).astype(float) for v in table.value[1:])))
+        return pa.StructArray.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out)], ["n_tokens", "known", "base", "score"])
+
+    @F.arrow_udf("array<bigint>")
     def others(texts: pa.Array) -> pa.Array:
         out = []
         for part in slices(texts):
-            row, token, context, _, hit = look_up(part)
-            cuts = np.searchsorted(row[~hit], np.arange(len(part) + 1)).astype(np.int32)
-            out.append(pa.ListArray.from_arrays(pa.array(cuts), pa.StructArray.from_arrays([pa.array(token[~hit]), pa.array(context[~hit])], ["word", "context"])))
+            row, key, _, hit = look_up(part)
+            rows, keys = np.r_[row, row][~hit], key[~hit]
+            order = np.argsort(rows, kind="stable")
+            cuts = np.searchsorted(rows[order], np.arange(len(part) + 1)).astype(np.int32)
+            out.append(pa.ListArray.from_arrays(pa.array(cuts), pa.array(keys[order])))
         return pa.concat_arrays(out)
 
     key = text_key(F.col("text"))
-    rare = docs.select("doc_id", key.alias("text_key"), F.explode(others(F.col("text"))).alias("t")).select("doc_id", "text_key", "t.*")
-    back_off = F.get(F.array(*(F.lit(float(b)) for b in totals["back_off"])), F.col("context"))
-    own = F.aggregate("own", F.lit(0.0), lambda a, o: a + F.when(o["context"] == F.col("context"), o["p"]).otherwise(0.0))
-    chance = F.coalesce(own, F.lit(0.0)) + back_off * F.coalesce("parent", F.lit(float(totals["unknown"])))
-    added = rare.join(vocabulary, "word", "left").groupBy(F.col("doc_id").alias("rare_id"), F.col("text_key").alias("rare_key")).agg(
-        F.count("n").alias("rare_known"), F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / below)).alias("rare_base"), F.sum(F.log10(chance)).alias("rare_score"))
+    rare = docs.select("doc_id", key.alias("text_key"), F.explode(others(F.col("text"))).alias("key"))
+    added = rare.join(found.where(F.col("n") < least), "key").groupBy(F.col("doc_id").alias("rare_id"), F.col("text_key").alias("rare_key")).agg(
+        *(F.sum(c).alias(f"rare_{c}") for c in ("known", "base", "score")))
     copies = docs.select(F.col("doc_id").alias("rare_id"), key.alias("rare_key")).groupBy("rare_id", "rare_key").agg(F.count("*").alias("copies"))
     same = lambda a, b: F.col(a).eqNullSafe(F.col(b))
     added = added.join(copies.toDF("copy_id", "copy_key", "copies"), same("rare_id", "copy_id") & (F.col("rare_key") == F.col("copy_key")))
 
     scored = docs.select(F.struct("*").alias("document"), F.col("doc_id").alias("row_id"), key.alias("row_key"), common(F.col("text")).alias("s"))
     joined = scored.join(added, same("row_id", "rare_id") & (F.col("row_key") == F.col("rare_key")), "left")
-    plus = lambda a, b: F.col(a) + F.coalesce(F.col(b) / F.col("copies"), F.lit(0.0))
-    return joined.select("document", "s.n_tokens", plus("s.n_known", "rare_known").cast("long").alias("n_known"), F.lit(int(total)).cast("long").alias("train_tokens"),
-                         plus("s.base", "rare_base").alias("base_score"), plus("s.score", "rare_score").alias("score"))
+    plus = lambda c, unknown: F.col(f"s.{c}") + F.coalesce(F.col(f"rare_{c}") / F.col("copies"), F.lit(0.0)) + F.col("s.n_tokens") * float(unknown)
+    return joined.select("document", "s.n_tokens", F.round(plus("known", 0)).cast("long").alias("n_known"), F.lit(totals["tokens"]).cast("long").alias("train_tokens"),
+                         plus("base", np.log10(0.5 / (totals["tokens"] + 0.5 * (totals["words"] + 1)))).alias("base_score"), plus("score", np.log10(totals["unknown"])).alias("score"))
 
 
 def held_out() -> Column:
