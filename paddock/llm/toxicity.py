@@ -24,7 +24,8 @@ BUCKETS = 1 << 18
 DIMENSIONS = 8
 TRAINING_ROWS = 4_000
 EPOCHS = 10
-COMMON_SHARE = 0.01
+LEAST_DOCUMENTS = 3
+DAMPING = 1e-3
 TOXIC_SCORE = 0.7
 
 
@@ -70,16 +71,17 @@ def train(samples: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, epoc
     """Log-odds of label 1 per bucket, and their constant, after joint training of vectors and softmax layer.
 
     A sample is its buckets and their counts.  Buckets found in fewer than
-    COMMON_SHARE of the samples are left out, else they learn single documents
-    by heart; the others weigh by the logarithm of their rarity.  Adagrad
-    scales the steps of each vector.
+    LEAST_DOCUMENTS samples are left out; the others weigh by the logarithm of
+    their rarity.  Adagrad scales the steps of each vector.  Vectors start at
+    zero, and DAMPING keeps the steps of rarely seen ones short, so rare insults
+    count without single documents being learnt by heart.
     """
     rng = np.random.default_rng(seed)
     spread = sum((np.bincount(b, minlength=BUCKETS) for b, _ in samples), np.zeros(BUCKETS, np.int64))
-    rarity = np.where(spread >= max(3, COMMON_SHARE * len(samples)), np.log((1 + len(samples)) / (1 + spread)), 0).astype(np.float32)
+    rarity = np.where(spread >= LEAST_DOCUMENTS, np.log((1 + len(samples)) / (1 + spread)), 0).astype(np.float32)
     samples = [(b[rarity[b] > 0], (rarity[b] * (n / max(1, n.sum())))[rarity[b] > 0].astype(np.float32)) for b, n in samples]
-    vectors = rng.uniform(-1, 1, (BUCKETS, DIMENSIONS)).astype(np.float32) / DIMENSIONS
-    seen = np.full(BUCKETS, 1e-6, np.float32)
+    vectors = np.zeros((BUCKETS, DIMENSIONS), np.float32)
+    seen = np.full(BUCKETS, DAMPING, np.float32)
     layer, bias = np.zeros((DIMENSIONS, 2), np.float32), np.zeros(2, np.float32)
     layer[:] = rng.uniform(-1, 1, layer.shape)
     layer_seen = np.full(layer.shape, 1e-2, np.float32)
@@ -108,14 +110,30 @@ def train(samples: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, epoc
     return (rarity * (vectors @ (layer[:, 1] - layer[:, 0]))).astype(np.float32), float(bias[1] - bias[0])
 
 
+def training_rows(docs: DataFrame, labels: DataFrame, rows: int) -> tuple[DataFrame, float]:
+    """Ids and labels of at most `rows` labelled documents, and by how much their log-odds of label 1 exceed those of all.
+
+    Each label gets half of the rows, or what the other one leaves; within a
+    label a hash of doc_id decides.
+    """
+    marks = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    marked = docs.select("doc_id").join(marks, "doc_id")
+    there = {int(r["toxic"]): r["count"] for r in marked.groupBy("toxic").count().collect()}
+    clean, toxic = there.get(0, 0), there.get(1, 0)
+    most = min(toxic, max(rows // 2, rows - clean)), min(clean, max(rows - rows // 2, rows - toxic))
+    first = lambda label, n: marked.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
+    excess = float(np.log(most[0] / most[1]) - np.log(toxic / clean)) if clean and toxic else 0.0
+    return first(1, most[0]).unionByName(first(0, most[1])), excess
+
+
 def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> tuple[np.ndarray, float]:
-    """Train on at most `rows` labelled documents, the first by a hash of doc_id; ids without a label are left out.
+    """Train on at most `rows` labelled documents, up to half of them toxic; ids without a label are left out.
 
     The bound keeps what reaches the driver the same at every size of the
-    corpus.  Without any usable row every text scores 0.5.
+    corpus; the constant makes up for the share of toxic rows among them.
+    Without any usable row every text scores 0.5.
     """
-    marks = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    chosen = docs.select("doc_id").join(marks, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    chosen, excess = training_rows(docs, labels, rows)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", bags(F.col("text")).alias("bag")).select("toxic", "bag.*").toArrow()
     if not sample.num_rows:
         return np.zeros(BUCKETS, np.float32), 0.0
@@ -123,7 +141,8 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> tuple[
     for batch in sample.to_batches():
         parts = [np.split(x.flatten().to_numpy(), np.cumsum(x.value_lengths().to_numpy())[:-1]) for x in (batch["buckets"], batch["counts"])]
         samples += zip(*parts)
-    return train(samples, sample["toxic"].to_numpy().astype(int))
+    weights, constant = train(samples, sample["toxic"].to_numpy().astype(int))
+    return weights, constant - excess
 
 
 def toxicity(text: Column, weights: np.ndarray, constant: float, spark: SparkSession) -> Column:
