@@ -99,6 +99,23 @@ def line_measures(text: Column) -> Column:
     return run(text)
 
 
+def passing_lines(text: Column) -> Column:
+    """Each text without its failing lines; the others stay as they are, joined by newlines."""
+    @F.arrow_udf("string")
+    def run(texts: pa.Array) -> pa.Array:
+        out = []
+        for part in slices(texts):
+            row, start, end = stretches(part, np.flatnonzero(part.data == 0x0A))
+            stay = np.flatnonzero(~failing_lines(part, words(part), start, end))
+            follows = np.r_[row[stay][1:] == row[stay][:-1], False][:len(stay)]
+            kept = covered(len(part.data), start[stay], end[stay] - start[stay] + follows)
+            offsets = np.r_[0, np.cumsum(kept)][part.offsets].astype(np.int32)
+            out.append(pa.StringArray.from_buffers(len(part), pa.py_buffer(offsets), pa.py_buffer(part.data[kept])))
+        return pa.concat_arrays(out) if out else pa.array([], pa.string())
+
+    return run(text)
+
+
 def judge_documents(docs: DataFrame, min_words: int = 10, max_repeated_percent: int = 20,
                     min_kept_share: float = MIN_KEPT_SHARE) -> DataFrame:
     """Measure each document and decide whether it stays.
@@ -109,12 +126,13 @@ def judge_documents(docs: DataFrame, min_words: int = 10, max_repeated_percent:
     it has fewer than `min_words` words, or if more than
     `max_repeated_percent` of its words lie in repeated five-word windows.
     Empty and NULL texts fail.  Returns `document` (the whole input row),
-    the MEASURES, `base_failed` and `kept`.
+    the MEASURES, `base_failed`, `kept` and `kept_text`, the lines that are left.
     """
     measured = docs.select(F.struct("*").alias("document"), line_measures(F.col("text")).alias("m"))
     failed = (F.col("m.n_words") < min_words) | (100 * F.col("m.n_repeat_words") > max_repeated_percent * F.col("m.n_words"))
     left = F.col("m.line_chars") - F.col("m.removed_chars") >= min_kept_share * F.col("m.line_chars")
-    return measured.select("document", "m.*", failed.alias("base_failed"), (~failed & left).alias("kept"))
+    return measured.select("document", "m.*", failed.alias("base_failed"), (~failed & left).alias("kept"),
+                           passing_lines(F.col("document.text")).alias("kept_text"))
 
 
 def quality_report(spark: SparkSession, store: str) -> DataFrame:

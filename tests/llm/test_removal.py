@@ -3,7 +3,7 @@ import re
 
 import duckdb
 
-from paddock.llm import benchmarks, lines, near_copies, passages
+from paddock.llm import benchmarks, lines, near_copies, passages, quality
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -31,6 +31,13 @@ def test_shared_lines_of_odd_rows(table):
     assert got == sorted(want, key=repr)
 
 
+def test_failing_lines_are_removed_from_the_text(table):
+    body = "This line is long enough to stay.\n\nSo is this one, with an é in it."
+    rows = [(1, f"Home | About | News\n{body}\nThis site uses cookies to serve you better."), (2, body), (3, "Home | About"), (4, ""), (5, None), (6, f"{body}\nMenu\nA last line that stays.\n")]
+    got = rows_of(quality.judge_documents(table(rows)), "document.doc_id", "kept_text")
+    assert got == [(1, body), (2, body), (3, ""), (4, ""), (5, ""), (6, f"{body}\nA last line that stays.\n")]
+
+
 def removed_by_brute_force(rows, width):
     split = [(i, WORD.findall(t or "")) for i, t in rows]
     out = []
