@@ -54,7 +54,7 @@ def drop_leaked(spark: SparkSession, docs: DataFrame, store: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, store: str) -> DataFrame:
-    """Place of every piece of every document in training sequences of 4096 tokens."""
+    """Token ids of every piece of every document, and its place in training sequences of 4096 tokens."""
     return packed_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 

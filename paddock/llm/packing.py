@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paddock.llm.corpus import cut_lineage, documents
+from paddock.llm.corpus import cut_lineage, documents, stored
 from paddock.llm.tokens import token_ids
 
 CAPACITY = 4096
@@ -140,11 +140,16 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> D
 
 
 def packed_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
-    """Place and checksum of every piece; its ids are `length` ids of the document from `start` on."""
-    pieces = token_pieces(docs, tokenizer, capacity).select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return pack(pieces, capacity).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    """Every piece with its `ids` (as in token_pieces) and its place: `sequence_id` and `offset`.
+
+    Places are found without the ids, which join them at the end.
+    """
+    pieces = stored(token_pieces(docs, tokenizer, capacity).withColumn("piece", F.monotonically_increasing_id()))
+    places = pack(pieces.drop("ids"), capacity)
+    return pieces.select("piece", "ids").join(places, "piece").select("doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset")
 
 
 def packed_corpus(spark: SparkSession, store: str) -> DataFrame:
-    """All documents packed into sequences of 4096 tokens, with the tokenizer file in the folder TOKENIZER_DIR."""
-    return packed_documents(documents(spark, store), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    """Places and checksums of all documents in sequences of 4096 tokens, with the tokenizer file in the folder TOKENIZER_DIR."""
+    packed = packed_documents(documents(spark, store), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
