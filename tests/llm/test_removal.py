@@ -3,6 +3,7 @@ import re
 
 import duckdb
 
+import corpus_pipeline
 from paddock.llm import benchmarks, lines, near_copies, passages, quality
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -97,6 +98,13 @@ def test_near_copies_of_rows_without_words_or_ids(table):
     assert got == [(1, 1), (2, 2), (3, 3), (None, None)]
 
 
+def test_one_copy_stays_of_rows_loaded_twice(spark, table):
+    text, other = prose(1, 60), prose(2, 60)
+    rows = [(1, text), (1, text), (2, text), (3, other), (3, prose(3, 60)), (4, ""), (4, ""), (None, text), (None, text)]
+    got = rows_of(corpus_pipeline.keep_one_copy(spark, table(rows), ""), "doc_id", "text")
+    assert got == sorted([(1, text), *rows[3:]], key=repr)
+
+
 def test_leaks_are_found_and_clean_texts_are_not(spark, table):
     items = [(k, prose(100 + k, 14 + 9 * k)) for k in range(5)] + [(9, "too short"), (10, None)]
     rows = [(k, f"{prose(k, 33)} {t}. {prose(50 + k, 20)}") for k, t in items[:5]] + [(20, prose(77, 400)), (21, None), (22, ""), (None, items[4][1].upper())]
