@@ -39,15 +39,15 @@ def text_key(text: Column) -> Column:
     return F.xxhash64(F.coalesce(text, F.lit("")))
 
 
-def salted_join(many: DataFrame, one: DataFrame, on: list[str], spread: Column) -> DataFrame:
-    """Inner join of `many` with at most one row per key of `one`, where a key may hold a large share of `many`.
+def salted_join(many: DataFrame, one: DataFrame, on: list[str], spread: Column, how: str = "inner") -> DataFrame:
+    """Join of `many` with at most one row per key of `one`, where a key may hold a large share of `many`.
 
     `spread` (a hash of something that varies within a key) deals each key's
     rows over SALTS tasks; `one` is repeated for each.
     """
     left = many.withColumn("salt", F.pmod(spread, F.lit(SALTS)).cast("int"))
     right = one.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return left.join(right, [*on, "salt"]).drop("salt")
+    return left.join(right, [*on, "salt"], how).drop("salt")
 
 
 def broadcast_if_small(df: DataFrame, row_bytes: int, limit: int = 8 << 20) -> DataFrame:

@@ -109,15 +109,20 @@ class Words:
         return at, stretch_hashes(self.hash, at, at + width, WORD_BASE)
 
 
-def words(texts: Texts, word: np.ndarray | None = None) -> Words:
-    """Words of a slice: runs of the flagged bytes, by default of those that are no white space."""
+def word_ranges(texts: Texts, word: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, first byte and end of every run of the flagged bytes, by default of those that are no white space."""
     word = ~IS_SPACE[texts.data] if word is None else word
     edge = np.zeros(len(word) + 1, bool)
     edge[texts.offsets] = True
     before, after = np.r_[False, word[:-1]], np.r_[word[1:], False]
     start = np.flatnonzero(word & ~(before & ~edge[:-1]))
     end = np.flatnonzero(word & ~(after & ~edge[1:])) + 1
-    row = np.searchsorted(texts.offsets, start, "right") - 1
+    return np.searchsorted(texts.offsets, start, "right") - 1, start, end
+
+
+def words(texts: Texts, word: np.ndarray | None = None) -> Words:
+    """Words of a slice, with their hashes."""
+    row, start, end = word_ranges(texts, word)
     return Words(row, start, end, stretch_hashes(texts.data, start, end, BYTE_BASE),
                  np.searchsorted(row, np.arange(len(texts) + 1)))
 
