@@ -1,8 +1,8 @@
 """Removal of byte strings that occur earlier in the corpus, by sorting suffixes.
 
 A string of 100 bytes that recurs has the same smallest gram wherever it occurs.
-Neighbouring strings with the same smallest gram form a stretch, and stretches
-come together by that gram.  A stretch equal to an earlier one goes at once.
+Neighbouring strings whose smallest gram is at the same place form a stretch,
+and stretches come together by that gram.  A stretch equal to an earlier one goes at once.
 The suffixes of different stretches are sorted: prefix hashes and a binary
 search find how far two suffixes agree, so a comparison in the merge sort takes
 logarithmic time, and strings found equal are compared byte by byte.
@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.llm.corpus import documents, stored
-from paddock.llm.passages import sliding_minimum
 from paddock.llm.words import BYTE_BASE, Texts, covered, mix, powers, slices, stretch_hashes
 
 WIDTH = 100
@@ -30,6 +29,16 @@ STRETCH = "anchor long, content long, doc_id long, text_key long, start int, win
 FOUND = "anchor long, string long, gone boolean, doc_id long, text_key long, start int, windows int"
 
 
+def least_places(values: np.ndarray, width: int) -> np.ndarray:
+    """Where the first smallest of each `width` neighbouring values is."""
+    places, size = np.arange(len(values)), 1
+    pick = lambda a, b: np.where(values[b] < values[a], b, a)
+    while 2 * size <= width:
+        places = pick(places[:-size], places[size:])
+        size *= 2
+    return pick(places[:len(places) - (width - size)], places[width - size:])
+
+
 def find_stretches(texts: Texts, width: int) -> tuple[np.ndarray, ...]:
     """Text, first string, number of strings, smallest gram and content hash of every stretch."""
     size = len(texts.data)
@@ -39,13 +48,14 @@ def find_stretches(texts: Texts, width: int) -> tuple[np.ndarray, ...]:
         return tuple(np.zeros(0, np.int64) for _ in range(5))
     gram = min(GRAM, width)
     start = np.arange(size - gram + 1)
-    least = sliding_minimum(stretch_hashes(texts.data, start, start + gram, BYTE_BASE), width - gram + 1)[at]
+    grams = stretch_hashes(texts.data, start, start + gram, BYTE_BASE)
+    least = least_places(grams, width - gram + 1)[at]
     first = np.flatnonzero(np.r_[True, (at[1:] != at[:-1] + 1) | (least[1:] != least[:-1])])
     count = np.diff(np.r_[first, len(at)])
     begin = at[first]
     content = stretch_hashes(texts.data, begin, begin + count + width - 1, BYTE_BASE)
     row = row[begin]
-    return row, begin - texts.offsets[row], count, least[first].view(np.int64), content.view(np.int64)
+    return row, begin - texts.offsets[row], count, grams[least[first]].view(np.int64), content.view(np.int64)
 
 
 def text_stretches(width: int):
