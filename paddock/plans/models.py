@@ -25,6 +25,7 @@ from paddock.operators import explain as XP
 from paddock.operators import features as FT
 from paddock.operators import modeling as MD
 from paddock.operators.analytics import full_name
+from paddock.operators.oversampling import oversample
 from paddock.session import store_tag, work_dir
 from paddock.sources import sinks
 from paddock.sources.tables import Tables
@@ -78,6 +79,17 @@ def class_weights(spark: SparkSession, root: str) -> DataFrame:
     return MD.class_weights(rows.where(F.col("split") == "train"))
 
 
+def smote_oversample(spark: SparkSession, root: str) -> DataFrame:
+    """Scaled train rows, balanced for each classification target by new rows between neighbours of the rarer label."""
+    train = persisted_split(spark, root).where(F.col("split") == "train")
+    prep = MD.fit_preparation(train)
+    inputs = F.array(*[prep.scaled(c) for c in sorted(MD.INPUTS)]).alias("inputs")
+    rows = sinks.stage(spark, train.select(*KEY, *MD.CLASS_TARGETS, inputs), _model_dir(spark, root, "balanced"))[0]
+    balanced = [oversample(rows.select(*KEY, F.col(t).cast("int").alias("label"), "inputs"), KEY, "label").select(F.lit(t).alias("target"), "*")
+                for t in MD.CLASS_TARGETS]
+    return balanced[0].unionByName(balanced[1])
+
+
 def _version() -> str:
     return datetime.now(timezone.utc).strftime("%Y%m%d%H%M%S%f")
 
