@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from paddock.session import build_session
 
 TABLES = ("circuits", "constructors", "drivers", "races", "results", "qualifying", "lap_times",
-          "weather", "sessions", "live_laps", "car_samples", "race_feed", "events")
+          "weather", "sessions", "live_laps", "car_samples", "race_feed", "events", "timing_laps", "lap_feed")
 
 
 def data_root(scale: str) -> str:
