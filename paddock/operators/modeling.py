@@ -22,12 +22,14 @@ from pyspark.sql import functions as F
 
 from paddock.operators.evaluation import running_totals
 from paddock.operators.features import FEATURES
+from paddock.operators.quantiles import exact_medians
 
 INPUTS = tuple([f for f in FEATURES if f != "overall_strength_index"] + ["starting_position"])
 CLASS_TARGETS = ("is_winner", "is_top3")
 REGRESSION_TARGET = "points"
 TRAIN_SHARE = 0.8
 SEED = 42
+FOREST_LEAF_ROWS = 3  # two leaves of three rows: no node of fewer than five is ever split
 
 CLASSIFIER_FAMILIES = ("logistic_regression", "random_forest", "boosted_trees")
 REGRESSOR_FAMILIES = ("linear_regression", "random_forest")
@@ -76,7 +78,7 @@ class Preparation:
 
 def fit_preparation(train: DataFrame, inputs: Sequence[str] = INPUTS) -> Preparation:
     """Exact train medians (0 for an all-NULL input), then mean and population deviation of the filled values."""
-    med = train.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in inputs]).first().asDict()
+    med = exact_medians(train, inputs)
     fill = {c: float(med[c]) if med[c] is not None else 0.0 for c in inputs}
     filled = [F.coalesce(F.col(c).cast("double"), F.lit(fill[c])) for c in inputs]
     stats = train.agg(*[F.avg(x).alias(f"m_{c}") for x, c in zip(filled, inputs)],
@@ -144,7 +146,7 @@ def estimator(family: str, target: str, n_train: float, params: dict | None = No
     if family == "random_forest":
         return RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="weight",
                                       numTrees=p.get("numTrees", 100), maxDepth=p.get("maxDepth", 10),
-                                      minInstancesPerNode=p.get("minInstancesPerNode", 2), seed=SEED,
+                                      minInstancesPerNode=p.get("minInstancesPerNode", FOREST_LEAF_ROWS), seed=SEED,
                                       cacheNodeIds=True, maxMemoryInMB=512)
     if family == "boosted_trees":
         return GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight",

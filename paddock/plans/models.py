@@ -95,11 +95,14 @@ def _version() -> str:
 
 
 def fit_and_register(spark: SparkSession, root: str, split: DataFrame, family: str, target: str,
-                     params: dict | None = None) -> dict:
-    """Fit one (family, target) on the train rows, evaluate on the test rows, save and register it."""
+                     params: dict | None = None, prep: MD.Preparation | None = None) -> dict:
+    """Fit one (family, target) on the train rows, evaluate on the test rows, save and register it.
+
+    `prep` is the preparation fitted on the same train rows, where several fits share it.
+    """
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
-    prep = MD.fit_preparation(train)
+    prep = prep or MD.fit_preparation(train)
     if target == MD.REGRESSION_TARGET:
         est = MD.estimator(family, target, 0.0, params)
         fit_rows = MD.model_frame(train, target)
@@ -159,8 +162,9 @@ def fit_many(spark: SparkSession, root: str, models, params: dict | None = None,
     threads lets the scheduler overlap them, as MLlib's tuning ``parallelism`` does.
     """
     split = persisted_split(spark, root)
+    prep = MD.fit_preparation(split.where(F.col("split") == "train"))
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(models)))) as pool:
-        futures = [pool.submit(fit_and_register, spark, root, split, f, t, params) for f, t in models]
+        futures = [pool.submit(fit_and_register, spark, root, split, f, t, params, prep) for f, t in models]
         return [f.result() for f in futures]
 
 
@@ -372,7 +376,7 @@ def validation_split(split: DataFrame, share: float = VALIDATION_SHARE) -> tuple
 
 def _forest_params(g: dict) -> dict:
     return {"numTrees": g["numTrees"], "maxDepth": 30 if g["maxDepth"] is None else g["maxDepth"],
-            "minInstancesPerNode": 1 if g["minSplit"] <= 2 else 2}
+            "minInstancesPerNode": -(-g["minSplit"] // 2)}
 
 
 def _grid(grid: dict) -> list[dict]:

@@ -17,6 +17,7 @@ from paddock.sources.tables import SPECS, table_path
 from paddock.streaming import admission as SA
 from paddock.streaming import car_samples as SC
 from paddock.streaming import scoring as SS
+from paddock.streaming import timing_board as TB
 from paddock.streaming.sources import read_stream
 
 
@@ -31,6 +32,21 @@ def stream_ingest_car_samples(spark: SparkSession, root: str) -> DataFrame:
     return SC.stored_samples(spark, store, SPECS["car_samples"].names)
 
 
+def live_timing_board(spark: SparkSession, root: str) -> DataFrame:
+    """Each driver's laps, best lap, gap and standing per live session, kept from the laps read as a stream."""
+    laps = read_stream(spark, table_path(root, "live_laps"))
+    found = TB.run_board(spark, laps, _dir(spark, root, "board", "bests"), _dir(spark, root, "board", "checkpoint"))
+    return found.select("session_key", "driver_number", "laps", "best_lap", "best_lap_number", "gap_to_best", "standing")
+
+
+LIVE_TIMING_BOARD_SQL = """
+WITH b AS (SELECT session_key, driver_number, count(DISTINCT lap_number) AS laps, min(lap_duration) AS best_lap,
+                  arg_min(lap_number, (lap_duration, lap_number)) FILTER (WHERE lap_duration IS NOT NULL) AS best_lap_number
+           FROM live_laps GROUP BY ALL)
+SELECT session_key, driver_number, laps, best_lap, best_lap_number, best_lap - min(best_lap) OVER (PARTITION BY session_key) AS gap_to_best,
+       CASE WHEN best_lap IS NOT NULL THEN rank() OVER (PARTITION BY session_key ORDER BY best_lap NULLS LAST) END::INT AS standing FROM b"""
+
+
 def stream_scoring(spark: SparkSession, root: str) -> DataFrame:
     """Answer a stream of (race_id, driver_id) requests, read from qualifying, with the boosted winner model."""
     entry = M.latest_models(spark, root)[("boosted_trees", "is_winner")]

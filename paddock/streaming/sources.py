@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 
-def stream_path(path: str) -> str:
-    """A path the file stream source accepts: folders as they are, a single file as a one-file glob."""
-    if os.path.isfile(path):
-        return path[:-1] + f"[{path[-1]}]"
-    return path
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A path the file stream source accepts: folders as they are, a single file as a one-file glob.  Any Hadoop file system."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    status = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hadoop_path)
+    return path[:-1] + f"[{path[-1]}]" if status.isFile() else path
 
 
 def read_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
     """Stream the Parquet files of a table in file order, with the table's own schema."""
     schema = spark.read.parquet(path).schema
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(stream_path(path)))
+            .parquet(stream_path(spark, path)))
