@@ -97,7 +97,7 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     rows = docs.select("doc_id", "text", text_key(F.col("text")).alias("text_key"))
     texts = rows.join(places, F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("text_key") == F.col("found_key"))).select(
-        F.coalesce("doc_id", F.lit(-1)).alias("id"), "doc_id", "text_key", shingles(word_list(F.col("text"))).alias("all"), "places")
+        F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("id"), "doc_id", "text_key", shingles(word_list(F.col("text"))).alias("all"), "places")
     windows = texts.dropDuplicates(["id", "text_key"]).select("id", "doc_id", "text_key", "all", F.explode("places").alias("place")).select(
         "id", "doc_id", "text_key", "place.*", F.slice("all", F.col("place.start") + 1, F.col("place.n_words") - SHINGLE_WORDS + 1).alias("grams"))
     windows = fingerprints(cut_lineage(windows), ["id", "text_key", "start", "n_words"])

@@ -59,7 +59,9 @@ def failing_lines(texts: Texts, found: Words, start: np.ndarray, end: np.ndarray
     final = texts.data[found.end[last[some] - 1] - 1]
     ends[some] = SENTENCE_ENDS[final] | (final >= 0x80)
     furniture = np.zeros(len(start), bool)
-    at = [m.start() for m in FURNITURE.finditer(texts.lowered().data.tobytes())]
+    breaks = texts.offsets[1:-1]  # a line break between texts keeps phrases from running on into the next
+    at = np.array([m.start() for m in FURNITURE.finditer(np.insert(texts.lowered().data, breaks, 0x0A).tobytes())], int)
+    at -= np.searchsorted(breaks + np.arange(len(breaks)), at)
     furniture[np.searchsorted(start, at, "right") - 1] = True
     return some & (furniture | (per_line(SYMBOLS[texts.data]) > SYMBOLS_PER_WORD * n)
                    | (per_line(SEPARATORS[texts.data]) > SEPARATORS_PER_WORD * n) | ((n <= FRAGMENT_WORDS) & ~ends))

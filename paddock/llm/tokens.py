@@ -19,7 +19,9 @@ class WordIds(dict):
     The tokenizer drops white space and never joins across it, so a text's ids
     are those of its words in order.  A run of letters and the punctuation
     after it are separate pieces as well, so words that differ in their final
-    comma share one entry.  The cache is emptied when it is full.
+    comma share one entry; not so where the letter leaves a combining mark in
+    lower case, which the tokenizer joins with what follows.  The cache is emptied
+    when it is full.
     """
 
     def __init__(self, path: str):
@@ -34,7 +36,7 @@ class WordIds(dict):
             self.clear()
         text = word.decode()
         stem = text.rstrip(".,;:!?")
-        if stem and len(stem) < len(text) and stem[-1].isalpha():
+        if stem and len(stem) < len(text) and stem.lower()[-1].isalpha():
             ids = self[stem.encode()] + self[text[len(stem):].encode()]
         elif text.isascii() and text.isalpha():
             lowered = text.lower()
