@@ -18,6 +18,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_LIMIT = 2
 DEFAULT_WINDOW_SECONDS = 86_400
@@ -64,6 +65,14 @@ def label_batches(batches, key_cols: Sequence[str], time_col: str, limit: int, w
         yield pdf.drop(columns=["_t_us"]).assign(admitted=out)
 
 
+def map_with_whole_ids(ordered: DataFrame, run, schema: T.StructType) -> DataFrame:
+    """mapInPandas with 64-bit integers as strings: pandas would round them wherever a batch holds a NULL as well."""
+    ids = {f.name for f in ordered.schema if f.dataType == T.LongType() and f.name != "_t_us"}
+    as_text = T.StructType([T.StructField(f.name, T.StringType() if f.name in ids else f.dataType) for f in schema])
+    found = ordered.select(*[F.col(c).cast("string") if c in ids else c for c in ordered.columns]).mapInPandas(run, as_text)
+    return found.select(*[F.col(f.name).cast("long") if f.name in ids else f.name for f in schema])
+
+
 def epoch_micros(df: DataFrame, col: str):
     """Microseconds since the epoch; a timestamp without time zone is read as UTC."""
     if dict(df.dtypes)[col] == "timestamp_ntz":
@@ -90,10 +99,10 @@ def sliding_window_admission(events: DataFrame, key_cols: Sequence[str] = ("user
     parts = d.repartition(*[F.col(c) for c in key_cols])
     ordered = parts.sortWithinPartitions(*key_cols, F.col("_t_us").asc_nulls_last(),
                                          *[F.col(c).asc_nulls_last() for c in order_cols])
-    schema = ", ".join(f"{n} {t}" for n, t in events.dtypes) + ", admitted boolean"
+    schema = T.StructType([*events.schema, T.StructField("admitted", T.BooleanType())])
     window_us = int(window_seconds * 1_000_000)
 
     def run(batches):
         yield from label_batches(batches, key_cols, time_col, limit, window_us)
 
-    return ordered.select(*cols, "_t_us").mapInPandas(run, schema)
+    return map_with_whole_ids(ordered.select(*cols, "_t_us"), run, schema)

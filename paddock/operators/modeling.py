@@ -164,6 +164,14 @@ def build_pipeline(prep: Preparation, est, inputs: Sequence[str] = INPUTS) -> Pi
     ])
 
 
+ROWS_PER_TASK = 20_000
+
+
+def in_full_tasks(rows: DataFrame, n: float) -> DataFrame:
+    """Rows (n of them) in no more partitions than they fill: boosting runs a job per tree level, and each pays for every task."""
+    return rows.coalesce(max(1, -(-int(n) // ROWS_PER_TASK)))
+
+
 def model_frame(rows: DataFrame, target: str, weight: Column | None = None) -> DataFrame:
     """Rows with ``label`` (and ``weight``) for fitting; regression drops NULL labels."""
     out = rows.withColumn("label", F.col(target).cast("double"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -60,3 +60,29 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 50, name_col: str
     return (edges.join(counts, [name_col, "bin"], "left")
             .select(name_col, F.col("bin").cast("int").alias("bin"), "low", "high",
                     F.coalesce("count", F.lit(0)).cast("long").alias("count")))
+
+
+def distribution_shift(df: DataFrame, cols: Sequence[str], first: str, places: int = 6, buckets: int = 64) -> DataFrame:
+    """Compare each column between the rows where the flag `first` holds and the others.
+
+    `ks` is the two-sample Kolmogorov-Smirnov distance: the largest difference
+    between the shares of values up to any number, NULL if a side has no value.
+    The running shares are taken within ranges of values, each starting from the
+    totals of the lower ones, so no task holds a whole column.
+    """
+    long = df.select(F.col(first).alias("first"), F.inline(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.round(F.col(c).cast("double"), places).alias("value")) for c in cols])))
+    sides = {"a": F.col("first"), "b": ~F.col("first")}
+    totals = long.groupBy("feature").agg(
+        *[F.count_if(side & F.col("value").isNotNull()).alias(f"values_{s}") for s, side in sides.items()], *[F.count_if(side).alias(f"rows_{s}") for s, side in sides.items()],
+        F.percentile_approx("value", [k / buckets for k in range(1, buckets)], 10000).alias("edges"))
+    counted = long.where("value is not null").groupBy("feature", "value").agg(*[F.count_if(side).alias(s) for s, side in sides.items()])
+    placed = counted.join(F.broadcast(totals), "feature").withColumn("bucket", F.size(F.filter("edges", lambda e: e < F.col("value"))))
+    lower = Window.partitionBy("feature").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    sums = placed.groupBy("feature", "bucket").agg(*[F.sum(s).alias(s) for s in sides])
+    before = sums.select("feature", "bucket", *[F.coalesce(F.sum(s).over(lower), F.lit(0)).alias(f"before_{s}") for s in sides])
+    within = Window.partitionBy("feature", "bucket").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    share = lambda s: (F.col(f"before_{s}") + F.sum(s).over(within)) / F.col(f"values_{s}")
+    apart = placed.where("values_a > 0 and values_b > 0").join(F.broadcast(before), ["feature", "bucket"]).select("feature", F.abs(share("a") - share("b")).alias("apart"))
+    nulls = lambda s: F.try_divide(F.col(f"rows_{s}") - F.col(f"values_{s}"), F.col(f"rows_{s}")).alias(f"null_share_{s}")
+    return totals.join(apart.groupBy("feature").agg(F.max("apart").alias("ks")), "feature", "left").select("feature", "values_a", "values_b", nulls("a"), nulls("b"), "ks")

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paddock.operators import telemetry as TM
+from paddock.operators.cleaning import dedup_keep_last
 from paddock.session import store_tag, work_dir
 from paddock.sources import sinks
 from paddock.sources.tables import Tables
@@ -55,6 +57,32 @@ def telemetry_summary(spark: SparkSession, root: str) -> DataFrame:
     return TM.telemetry_summary(t.live_laps, t.car_samples, t.sessions, t.weather)
 
 
+TELEMETRY_KEY = ["race_id", "driver_id", "lap"]
+TELEMETRY_COLUMNS = [*TELEMETRY_KEY, "sector1_time", "sector2_time", "sector3_time", "speed_trap", "drs_usage_pct", "throttle_avg", "brake_events",
+                     "gear_changes", "tyre_compound", "tyre_age", "air_temp", "track_temp", "humidity", "wind_speed"]
+
+
+def load_telemetry_summary(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Store the lap summaries by race, driver and lap, with tyres added and gaps filled; returns the stored table.
+
+    Laps whose session has no race, or whose car has no driver there, go to a
+    quarantine table.  A load replaces the stored laps that it has and keeps others.
+    """
+    store = store or work_dir(spark, "telemetry", store_tag(spark, root))
+    t = Tables(spark, root)
+    laps = (telemetry_summary(spark, root).withColumnRenamed("lap_number", "lap").join(t.sessions.select("session_key", "race_id"), "session_key", "left")
+            .join(TM.car_drivers(t.results, t.qualifying), ["race_id", "driver_number"], "left"))
+    found, path = sinks.stage(spark, laps, store)
+    known = F.col("race_id").isNotNull() & F.col("driver_id").isNotNull()
+    sinks.write_parquet(found.where(~known), f"{store}/quarantine")
+    once = dedup_keep_last(found.where(known), TELEMETRY_KEY, ["session_key", "driver_number"])
+    tyred, tyred_path = sinks.stage(spark, TM.with_tyres(once, t.races, t.timing_laps), store)
+    sinks.upsert(spark, TM.fill_telemetry(tyred).select(*TELEMETRY_COLUMNS, "year"), f"{store}/laps", TELEMETRY_KEY, ["year"])
+    for own in (path, tyred_path):
+        sinks.remove_own(spark, own)
+    return spark.read.parquet(f"{store}/laps").select(*TELEMETRY_COLUMNS)
+
+
 TELEMETRY_SUMMARY_SQL = """
 WITH laps AS (
   SELECT session_key, driver_number, lap_number, any_value(date_start) AS date_start,
@@ -92,3 +120,23 @@ SELECT l.session_key, l.driver_number, l.lap_number, coalesce(st.n, 0)::BIGINT A
        wx.x.a AS air_temp, wx.x.t AS track_temp, wx.x.h AS humidity, wx.x.w AS wind_speed
 FROM laps l LEFT JOIN st USING (session_key, driver_number, lap_number)
 LEFT JOIN wx USING (session_key, driver_number, lap_number)"""
+
+
+_FILLED = {c: group for group, cols in TM.TELEMETRY_FILLS.items() for c in cols}
+LOAD_TELEMETRY_SUMMARY_SQL = f"""
+WITH s AS ({TELEMETRY_SUMMARY_SQL}),
+cars AS (SELECT race_id, number, arg_max(driver_id, (source, id)) AS driver_id
+         FROM (SELECT race_id, number, driver_id, 1 AS source, result_id AS id FROM results
+               UNION ALL SELECT race_id, number, driver_id, 0, qualify_id FROM qualifying) GROUP BY ALL),
+k AS (SELECT s.*, s.lap_number AS lap, se.race_id, c.driver_id FROM s JOIN sessions se USING (session_key)
+      JOIN cars c ON c.race_id = se.race_id AND c.number = s.driver_number
+      QUALIFY row_number() OVER (PARTITION BY se.race_id, c.driver_id, s.lap_number ORDER BY s.session_key DESC, s.driver_number DESC) = 1),
+g AS (SELECT race_id, driver_id, lap, driver_number, brake_events, gear_changes,
+             {", ".join(f"coalesce({c}::DOUBLE, median({c}::DOUBLE) OVER (PARTITION BY {', '.join(group)})) AS {c}" for c, group in _FILLED.items())} FROM k),
+f AS (SELECT race_id, driver_id, lap, driver_number, brake_events, gear_changes,
+             {", ".join(f"coalesce({c}, (SELECT median({c}) FROM g)) AS {c}" for c in _FILLED)} FROM g)
+SELECT f.race_id, f.driver_id, lap, sector1_time, sector2_time, sector3_time, speed_trap, drs_usage_pct, throttle_avg, brake_events, gear_changes,
+       t.Compound AS tyre_compound, t.TyreLife AS tyre_age, air_temp, track_temp, humidity, wind_speed
+FROM f JOIN races ra ON ra.race_id = f.race_id
+LEFT JOIN (SELECT DISTINCT series_id, year, round, DriverNumber, LapNumber, Compound, TyreLife FROM timing_laps) t
+  ON t.series_id = ra.series_id AND t.year = ra.year AND t.round = ra.round AND t.DriverNumber = f.driver_number AND t.LapNumber = f.lap"""

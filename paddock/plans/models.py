@@ -26,6 +26,7 @@ from paddock.operators import features as FT
 from paddock.operators import modeling as MD
 from paddock.operators.analytics import full_name
 from paddock.operators.oversampling import oversample
+from paddock.operators.statistics import distribution_shift
 from paddock.session import store_tag, work_dir
 from paddock.sources import sinks
 from paddock.sources.tables import Tables
@@ -60,6 +61,14 @@ def chronological_split(spark: SparkSession, root: str) -> DataFrame:
     return persisted_split(spark, root).select("race_id", "driver_id", "row_number", "split")
 
 
+def feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each feature's values in the test rows, the latest, have moved from those in the train rows."""
+    rows = persisted_split(spark, root).withColumn("in_train", F.col("split") == "train")
+    moved = distribution_shift(rows, FT.FEATURES, "in_train")
+    return moved.select("feature", F.col("values_a").alias("train_values"), F.col("values_b").alias("test_values"),
+                        F.col("null_share_a").alias("train_null_share"), F.col("null_share_b").alias("test_null_share"), "ks")
+
+
 def feature_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Model inputs in long form, gaps filled with exact train medians (0 when all NULL)."""
     rows = persisted_split(spark, root)
@@ -105,11 +114,11 @@ def fit_and_register(spark: SparkSession, root: str, split: DataFrame, family: s
     prep = prep or MD.fit_preparation(train)
     if target == MD.REGRESSION_TARGET:
         est = MD.estimator(family, target, 0.0, params)
-        fit_rows = MD.model_frame(train, target)
+        fit_rows = MD.in_full_tasks(MD.model_frame(train, target), train.count())
     else:
         weight, n = MD.weight_column(train, target, family)
         est = MD.estimator(family, target, n, params)
-        fit_rows = MD.model_frame(train, target, weight)
+        fit_rows = MD.in_full_tasks(MD.model_frame(train, target, weight), n)
     model = MD.build_pipeline(prep, est).fit(fit_rows)
     scored = MD.score(model, MD.model_frame(test, target), target)
     if target == MD.REGRESSION_TARGET:
@@ -448,7 +457,7 @@ def tune_models(spark: SparkSession, root: str, forest_grid: dict | None = None,
         family, target, g, params = job
         weight, n = MD.weight_column(fit_rows, target, family)
         model = MD.build_pipeline(prep, MD.estimator(family, target, n, params)).fit(
-            MD.model_frame(fit_rows, target, weight))
+            MD.in_full_tasks(MD.model_frame(fit_rows, target, weight), n))
         if family == "random_forest":
             return [(family, target, g, _validation_auc(MD.score(model, valid, target), target))]
         path = f"{tune_dir}/{target}-{'-'.join(str(v) for v in g.values())}"

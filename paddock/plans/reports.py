@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.operators import analytics as A
+from paddock.operators import championship as CH
 from paddock.sources.tables import Tables
 
 LATEST_RESULTS_SQL = """
@@ -210,3 +211,19 @@ SELECT r.race_id, count(w.race_id)::BIGINT AS samples, coalesce(bool_or(w.rainfa
        avg(w.air_temp) AS air_temp_avg, avg(w.track_temp) AS track_temp_avg
 FROM races r LEFT JOIN w ON w.race_id = r.race_id GROUP BY r.race_id
 """
+
+
+def championship_progression(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return CH.championship_progression(t.results, t.races)
+
+
+CHAMPIONSHIP_PROGRESSION_SQL = f"""
+WITH {LATEST_RESULTS_SQL},
+r AS (SELECT ra.series_id, ra.year, ra.round, l.* FROM latest l JOIN races ra USING (race_id)),
+held AS (SELECT DISTINCT series_id, year, round, race_id FROM r),
+t AS (SELECT h.series_id, h.year, h.round, h.race_id, r.driver_id, sum(coalesce(r.points, 0))::DOUBLE AS total_points,
+             count(*) FILTER (WHERE r.position = 1)::BIGINT AS wins
+      FROM held h JOIN r ON r.series_id = h.series_id AND r.year = h.year AND (r.round, r.race_id) <= (h.round, h.race_id) GROUP BY ALL)
+SELECT *, rank() OVER (PARTITION BY race_id ORDER BY total_points DESC)::INT AS standing,
+       max(total_points) OVER (PARTITION BY race_id) - total_points AS gap_to_leader FROM t"""

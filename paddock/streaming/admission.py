@@ -18,6 +18,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paddock.operators import admission as AD
 from paddock.sources import sinks
@@ -33,7 +34,7 @@ def _label_with_state(spark: SparkSession, events: DataFrame, state: DataFrame |
     ordered = (ev.repartition(*[F.col(c) for c in key_cols])
                .sortWithinPartitions(*key_cols, F.col("_t_us").asc_nulls_last(), F.desc("_seed"),
                                      *[F.col(c).asc_nulls_last() for c in order_cols]))
-    schema = ", ".join(f"{n} {t}" for n, t in events.dtypes if n != "_t_us") + ", admitted boolean, _t_us bigint"
+    schema = T.StructType([*[f for f in events.schema if f.name != "_t_us"], T.StructField("admitted", T.BooleanType()), T.StructField("_t_us", T.LongType())])
 
     def run(batches):
         lim = AD.Limiter(limit, window_us)
@@ -55,7 +56,7 @@ def _label_with_state(spark: SparkSession, events: DataFrame, state: DataFrame |
             res = pdf.loc[keep, cols + ["_t_us"]].assign(admitted=out[keep])
             yield res[cols + ["admitted", "_t_us"]]
 
-    return ordered.select(*cols, "_t_us", "_seed").mapInPandas(run, schema)
+    return AD.map_with_whole_ids(ordered.select(*cols, "_t_us", "_seed"), run, schema)
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, store: str, key_cols, order_cols, null_key_cols,

@@ -50,3 +50,11 @@ def test_rejected_events_do_not_use_the_allowance(spark):
     got = [r["admitted"] for r in sliding_window_admission(df, limit=2, window_seconds=86400).orderBy("event_id").collect()]
     # 0 and 1 admitted, 2 rejected; at hour 25 only hour 1 is within the day; at 26 that one has expired too
     assert got == [True, True, False, True, True]
+
+
+def test_large_user_ids_stay_apart(spark):
+    """Three users whose ids differ in the last digits only, beside an event without a user."""
+    t0 = dt.datetime(2024, 1, 1)
+    rows = [(2**61 + i, t0, 2**60 + i, "view", 0.0, None) for i in (1, 2, 3)] + [(2**61 + 9, t0, None, "view", 0.0, None)]
+    got = sliding_window_admission(spark.createDataFrame(rows, SCHEMA).coalesce(1), limit=1).collect()
+    assert {(r.event_id, r.user_id, r.admitted) for r in got} == {(r[0], r[2], r[2] is not None) for r in rows}
