@@ -36,7 +36,7 @@ class WordIds(dict):
             self.clear()
         text = word.decode()
         stem = text.rstrip(".,;:!?")
-        if stem and len(stem) < len(text) and stem.lower()[-1].isalpha():
+        if stem and len(stem) < len(text) and stem[-1].lower()[-1].isalpha():
             ids = self[stem.encode()] + self[text[len(stem):].encode()]
         elif text.isascii() and text.isalpha():
             lowered = text.lower()
