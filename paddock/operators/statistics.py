@@ -6,34 +6,59 @@ final merge); only the per-column summary reaches the final stage.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+MOMENTS = ("n", "sx", "sy", "sxx", "syy", "sxy")
+ENDS = ("x_low", "x_high", "y_low", "y_high")
+
+
+def pair_moments(cols: Sequence[str]):
+    """For the rows of a task, the sums and extremes of each pair of columns over the rows that have both."""
+    first, second = np.triu_indices(len(cols), 1)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(MOMENTS), len(cols), len(cols)))
+        low, high = np.full((len(cols), len(cols)), np.inf), np.full((len(cols), len(cols)), -np.inf)
+        for batch in batches:
+            x = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns]).astype(float)
+            there = ~np.isnan(x)
+            known, squares = np.where(there, x, 0), np.where(there, x * x, 0)
+            mask = there.astype(float)
+            sums += [mask.T @ mask, known.T @ mask, mask.T @ known, squares.T @ mask, mask.T @ squares, known.T @ known]
+            for k in range(len(cols) if len(x) else 0):
+                both = there & there[:, k:k + 1]
+                low[:, k] = np.minimum(low[:, k], np.where(both, x, np.inf).min(0))
+                high[:, k] = np.maximum(high[:, k], np.where(both, x, -np.inf).max(0))
+        ends = [low[first, second], high[first, second], low[second, first], high[second, first]]
+        yield pa.record_batch([pa.array(np.arange(len(first)), pa.int32()), *(pa.array(m[first, second]) for m in sums), *map(pa.array, ends)], ["pair", *MOMENTS, *ENDS])
+
+    return run
+
+
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair of distinct columns, NULLs dropped pairwise.
 
-    Each row is unfolded into one (pair, y, x) row per unordered pair inside
-    the scan stage, and ``groupBy(pair)`` aggregates them with partial
-    aggregation, so only one small buffer per pair and task is shuffled.  The
-    coefficient is ``regr_sxy / sqrt(regr_sxx * regr_syy)`` over the rows where
-    both are non-NULL; NULL with fewer than two such rows or a constant side.
+    Each task adds up small matrices of its rows and sends one row per pair, so
+    the work per row is a product of matrices and next to nothing is shuffled.
+    NULL with fewer than two common rows or a constant side.
     """
     cols = list(cols)
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    spark = df.sparkSession
-    long = df.select(F.inline(F.array(*[
-        F.struct(F.lit(i).alias("pair"), F.col(a).cast("double").alias("y"), F.col(b).cast("double").alias("x"))
-        for i, (a, b) in enumerate(pairs)])))
-    y, x = F.col("y"), F.col("x")
-    corr = long.groupBy("pair").agg(
-        F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))).alias("corr"))
-    names = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pairs)] +
-                                  [(i, b, a) for i, (a, b) in enumerate(pairs)],
-                                  "pair int, feature_a string, feature_b string")
-    return names.join(corr, "pair", "left").select("feature_a", "feature_b", "corr")
+    pairs = list(combinations(cols, 2))
+    schema = "pair int, " + ", ".join(f"{m} double" for m in (*MOMENTS, *ENDS))
+    sums = df.select(*[F.col(c).cast("double") for c in cols]).mapInArrow(pair_moments(cols), schema).groupBy("pair").agg(
+        *[F.sum(m).alias(m) for m in MOMENTS], *[(F.min if m.endswith("low") else F.max)(m).alias(m) for m in ENDS])
+    n, sx, sy, sxx, syy, sxy = map(F.col, MOMENTS)
+    varied = (n > 1) & (F.col("x_low") < F.col("x_high")) & (F.col("y_low") < F.col("y_high"))
+    corr = F.when(varied, F.try_divide(n * sxy - sx * sy, F.sqrt((n * sxx - sx * sx) * (n * syy - sy * sy))))
+    names = df.sparkSession.createDataFrame([(k, *pair) for k, ends in enumerate(pairs) for pair in (ends, ends[::-1])], "pair int, feature_a string, feature_b string")
+    return names.join(sums.select("pair", corr.alias("corr")), "pair", "left").select("feature_a", "feature_b", "corr")
 
 
 def histogram(df: DataFrame, cols: Sequence[str], bins: int = 50, name_col: str = "feature") -> DataFrame:
