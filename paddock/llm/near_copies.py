@@ -207,14 +207,8 @@ def confirmed(pairs: DataFrame, blocks: DataFrame, sets: DataFrame, docs: DataFr
     return cut_lineage(rows.mapInArrow(similar, "u long, v long"))
 
 
-def group_near_copies(docs: DataFrame, width: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
-    """Link documents whose shingle sets overlap by at least `min_percent` of their union, and name each group by its smallest doc_id.
-
-    `min_percent` is 80 or more.  Returns `document` (the whole input row),
-    `n_shingles` and `component_id`.  A text of fewer than `width` words is one
-    shingle; a NULL or empty text links with nothing, nor does a row without doc_id
-    (component_id NULL).  Rows that share a doc_id share its group.
-    """
+def near_copy_groups(docs: DataFrame, width: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
+    """Columns doc_id, text_key, n_shingles and component_id for each row of docs; documents are linked as in `group_near_copies`."""
     keyed = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), sketch(F.col("text"), width).alias("s"))
     sketched = cut_lineage(keyed.select("doc_id", "text_key", "s.*"))
     set_key = ["n_shingles", "digest_a", "digest_b"]
@@ -261,16 +255,41 @@ def group_near_copies(docs: DataFrame, width: int = SHINGLE_WORDS, min_percent:
 
     ids = sets.select(*set_key, "class_id").join(groups.toDF("class_id", "component"), "class_id", "left").select(
         *set_key, F.coalesce("component", "class_id").alias("component"))
-    found = salted_join(sketched.where("doc_id is not null"), ids, set_key, F.xxhash64("doc_id")).groupBy(
-        F.col("doc_id").alias("found_id"), F.col("text_key").alias("found_key")).agg(F.min("component").alias("component_id"))
-    sizes = docs.select(F.struct("*").alias("document"), F.col("doc_id").alias("row_id"), text_key(F.col("text")).alias("row_key"))
-    counts = sketched.select(F.col("doc_id").alias("size_id"), F.col("text_key").alias("size_key"), "n_shingles").distinct()
-    return (sizes.join(counts, F.col("row_id").eqNullSafe(F.col("size_id")) & (F.col("row_key") == F.col("size_key")), "left")
-            .join(found, (F.col("row_id") == F.col("found_id")) & (F.col("row_key") == F.col("found_key")), "left")
-            .select("document", "n_shingles", F.coalesce("component_id", "row_id").alias("component_id")))
+    return salted_join(sketched, ids, set_key, F.xxhash64("doc_id", "text_key"), "left").select(
+        "doc_id", "text_key", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
+
+
+def group_near_copies(docs: DataFrame, width: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
+    """Link documents whose shingle sets overlap by at least `min_percent` of their union, and name each group by its smallest doc_id.
+
+    `min_percent` is 80 or more.  Returns `document` (the whole input row),
+    `n_shingles` and `component_id`.  A text of fewer than `width` words is one
+    shingle; a NULL or empty text links with nothing, nor does a row without doc_id
+    (component_id NULL).  Rows that share a doc_id share its group.
+    """
+    found = near_copy_groups(docs, width, min_percent).groupBy(F.col("doc_id").alias("found_id"), F.col("text_key").alias("found_key")).agg(
+        F.min("n_shingles").alias("n_shingles"), F.min("component_id").alias("component_id"))
+    rows = docs.select(F.struct("*").alias("document"), F.col("doc_id").alias("row_id"), text_key(F.col("text")).alias("row_key"))
+    return rows.join(found, F.col("row_id").eqNullSafe(F.col("found_id")) & (F.col("row_key") == F.col("found_key")), "left").select(
+        "document", "n_shingles", "component_id")
+
+
+def without_near_copies(docs: DataFrame, width: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
+    """The rows of docs without near copies: of each group of `group_near_copies`, the document with the smallest doc_id stays.
+
+    Rows without a word or without doc_id all stay.  Of rows that repeat both id
+    and text one stays; other texts under the id of a kept document stay too.
+    Whole documents are shuffled once: groups are settled on ids alone.
+    """
+    comparable = F.col("doc_id").isNotNull() & F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    first = near_copy_groups(docs, width, min_percent).where("n_shingles > 0 and doc_id = component_id").select(
+        F.col("doc_id").alias("row_id"), "text_key").distinct()
+    rows = docs.where(comparable).select(F.struct("*").alias("document"), F.col("doc_id").alias("row_id"), text_key(F.col("text")).alias("text_key"))
+    kept = rows.dropDuplicates(["row_id", "text_key"]).join(first, ["row_id", "text_key"], "left_semi")
+    return kept.select("document.*").unionByName(docs.where(~comparable))
 
 
 def near_copy_report(spark: SparkSession, store: str) -> DataFrame:
     """Per document: shingles, its group, and whether it is the one that stays."""
-    return group_near_copies(documents(spark, store).select("doc_id", "text")).select(
-        "document.doc_id", "n_shingles", "component_id", F.coalesce(F.col("document.doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))
+    return near_copy_groups(documents(spark, store).select("doc_id", "text")).select(
+        "doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))
