@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from paddock.llm.benchmarks import benchmark_items, find_leaks
 from paddock.llm.corpus import documents, text_key
 from paddock.llm.lines import drop_shared_lines
-from paddock.llm.near_copies import group_near_copies
+from paddock.llm.near_copies import without_near_copies
 from paddock.llm.packing import TOKENIZER_FILE, packed_documents
 from paddock.llm.toxicity import TOXIC_SCORE, read_labels, score_toxicity
 from paddock.session import fresh_dir
@@ -41,15 +41,8 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, store: str) -> DataF
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, store: str) -> DataFrame:
-    """One document of each group whose five-word shingles overlap by 80 percent; empty ones and those without an id stay.
-
-    Rows that repeat both id and text of the kept document go as well; other texts under its id stay.
-    """
-    grouped = group_near_copies(docs, NEAR_COPY_WORDS)
-    kept = grouped.where(F.coalesce(F.col("document.doc_id") == F.col("component_id"), F.lit(True)))
-    alone = F.when(F.col("component_id").isNull() | (F.col("n_shingles") == 0), F.monotonically_increasing_id())
-    keyed = kept.select("document", "component_id", text_key(F.col("document.text")).alias("text_key"), alone.alias("alone"))
-    return keyed.dropDuplicates(["component_id", "text_key", "alone"]).select("document.*")
+    """One document of each group whose five-word shingles overlap by 80 percent; empty ones and those without an id stay."""
+    return without_near_copies(docs, NEAR_COPY_WORDS)
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, store: str) -> DataFrame:
