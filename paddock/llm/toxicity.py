@@ -10,6 +10,7 @@ near them.  Texts are scored where they lie, from one number per n-gram bucket.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -129,20 +130,28 @@ def training_rows(docs: DataFrame, labels: DataFrame, rows: int) -> tuple[DataFr
 def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> tuple[np.ndarray, float]:
     """Train on at most `rows` labelled documents, up to half of them toxic; ids without a label are left out.
 
-    The bound keeps what reaches the driver the same at every size of the
-    corpus; the constant makes up for the share of toxic rows among them.
-    Without any usable row every text scores 0.5.
+    One task trains on the sample, in the order of doc_id, so that a repeated
+    task gives the same model; only the model reaches the driver.  The bound keeps
+    the sample the same at every size of the corpus; the constant makes up for the
+    share of toxic rows in it.  Without any usable row every text scores 0.5.
     """
+    def model(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        samples, marks = [], []
+        for batch in batches:
+            parts = [np.split(x.flatten().to_numpy(), np.cumsum(x.value_lengths().to_numpy())[:-1]) for x in (batch["buckets"], batch["counts"])]
+            samples += zip(*parts)
+            marks.append(batch["toxic"].to_numpy())
+        if samples:
+            weights, constant = train(samples, np.concatenate(marks).astype(int))
+            yield pa.RecordBatch.from_arrays([pa.array([weights.tobytes()], pa.binary()), pa.array([constant])], ["weights", "constant"])
+
     chosen, excess = training_rows(docs, labels, rows)
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", bags(F.col("text")).alias("bag")).select("toxic", "bag.*").toArrow()
-    if not sample.num_rows:
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", bags(F.col("text")).alias("bag"))
+    found = (sample.select("doc_id", F.col("toxic").cast("int").alias("toxic"), "bag.*").repartition(1).sortWithinPartitions("doc_id", F.xxhash64("buckets", "counts"))
+             .select("toxic", "buckets", "counts").mapInArrow(model, "weights binary, constant double").first())
+    if found is None:
         return np.zeros(BUCKETS, np.float32), 0.0
-    samples = []
-    for batch in sample.to_batches():
-        parts = [np.split(x.flatten().to_numpy(), np.cumsum(x.value_lengths().to_numpy())[:-1]) for x in (batch["buckets"], batch["counts"])]
-        samples += zip(*parts)
-    weights, constant = train(samples, sample["toxic"].to_numpy().astype(int))
-    return weights, constant - excess
+    return np.frombuffer(found["weights"], np.float32), found["constant"] - excess
 
 
 def toxicity(text: Column, weights: np.ndarray, constant: float, spark: SparkSession) -> Column:
