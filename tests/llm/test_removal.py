@@ -105,6 +105,11 @@ def test_one_copy_stays_of_rows_loaded_twice(spark, table):
     assert got == sorted([(1, text), *rows[3:]], key=repr)
 
 
+def test_near_copies_of_an_empty_table(table):
+    assert near_copies.group_near_copies(table([])).count() == 0
+    assert near_copies.without_near_copies(table([])).count() == 0
+
+
 def test_leaks_are_found_and_clean_texts_are_not(spark, table):
     items = [(k, prose(100 + k, 14 + 9 * k)) for k in range(5)] + [(9, "too short"), (10, None)]
     rows = [(k, f"{prose(k, 33)} {t}. {prose(50 + k, 20)}") for k, t in items[:5]] + [(20, prose(77, 400)), (21, None), (22, ""), (None, items[4][1].upper())]

@@ -25,3 +25,17 @@ def test_a_bounded_sample_holds_the_rare_label(spark):
     chosen, excess = toxicity.training_rows(data.select("doc_id"), data, 60)
     got = [r["toxic"] for r in chosen.collect()]
     assert len(got) == 60 and sum(got) == 20 and np.isclose(excess, np.log(20 / 40) - np.log(20 / 980))
+
+
+def test_the_model_does_not_depend_on_how_rows_are_dealt(spark):
+    # Made-up words; one of them marks the texts labelled toxic.
+    rows = [(i, f"w{i % 13} w{i % 7} {'grumblesnark' if i % 3 == 0 else 'pleasant'}", int(i % 3 == 0)) for i in range(90)]
+    data = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    (first, a), (again, b) = (toxicity.fit(d.select("doc_id", "text"), d.select("doc_id", "toxic")) for d in (data.repartition(2), data.repartition(5, "text")))
+    assert np.any(first) and np.array_equal(first, again) and a == b
+
+
+def test_without_labelled_rows_every_text_scores_one_half(spark):
+    docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(9, 1), (1, None)], "doc_id long, toxic int")
+    assert [r["score"] for r in toxicity.score_toxicity(docs, labels).collect()] == [0.5, 0.5]
