@@ -432,6 +432,23 @@ def team_state(e: DataFrame, current: bool, window: int = ROLLING_WINDOW,
     return _drop_chunk_columns(c, ["_rn", "_pts"])
 
 
+def lap_pace_features(e: DataFrame, laps: DataFrame, window: int = ROLLING_WINDOW, min_history: int = MIN_HISTORY) -> DataFrame:
+    """Mean of the medians, mean of the spreads, and best of the laps in a driver's last ``window`` races before each entry.
+
+    ``laps`` has race_id, driver_id and milliseconds; laps without a time do not
+    count, and races without laps are skipped, not replaced by older ones.
+    """
+    ms = F.col("milliseconds")
+    pace = laps.where(ms.isNotNull()).groupBy("race_id", "driver_id").agg(F.median(ms).alias("_median"), F.stddev_samp(ms).alias("_spread"), F.min(ms).alias("_best"))
+    rows = e.select("race_id", "driver_id", "race_date").join(pace, ["race_id", "driver_id"], "left")
+    c = chunked_rows(rows, ["driver_id"], ["race_date", "race_id"], window, ["_median", "_spread", "_best"], {}, {}, {})
+    past, _ = _frames(Window.partitionBy("driver_id", CHUNK_COL).orderBy("_rn"), window, current=False)
+    found = {"median_lap_time_ms": F.avg("_median").over(past), "lap_consistency_std": F.avg("_spread").over(past), "fastest_lap_time_ms": F.min("_best").over(past)}
+    c = c.withColumns(found).where(~F.col("_halo"))
+    c = _replace_with_first_of_date(c, ["_rn", *found], ["driver_id"], ["race_id"])
+    return c.select("race_id", "driver_id", *[F.when(F.col("_rn") > min_history, F.col(name)).alias(name) for name in found])
+
+
 def feature_frame(results: DataFrame, races: DataFrame, drivers: DataFrame, qualifying: DataFrame,
                   weather: DataFrame | None = None) -> DataFrame:
     """Entrant rows with their own result, race context and all 26 features."""
