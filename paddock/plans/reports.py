@@ -227,3 +227,10 @@ t AS (SELECT h.series_id, h.year, h.round, h.race_id, r.driver_id, sum(coalesce(
       FROM held h JOIN r ON r.series_id = h.series_id AND r.year = h.year AND (r.round, r.race_id) <= (h.round, h.race_id) GROUP BY ALL)
 SELECT *, rank() OVER (PARTITION BY race_id ORDER BY total_points DESC)::INT AS standing,
        max(total_points) OVER (PARTITION BY race_id) - total_points AS gap_to_leader FROM t"""
+
+
+def title_odds(spark: SparkSession, root: str) -> DataFrame:
+    """Each driver's chance of the championship after every race."""
+    t = Tables(spark, root)
+    return CH.title_odds(t.results, t.races)
+
