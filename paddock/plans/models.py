@@ -104,11 +104,13 @@ def _version() -> str:
 
 
 def fit_and_register(spark: SparkSession, root: str, split: DataFrame, family: str, target: str,
-                     params: dict | None = None, prep: MD.Preparation | None = None) -> dict:
+                     params: dict | None = None, prep: MD.Preparation | None = None, store: str | None = None) -> dict:
     """Fit one (family, target) on the train rows, evaluate on the test rows, save and register it.
 
     `prep` is the preparation fitted on the same train rows, where several fits share it.
+    A job with a registry of its own names its folder in `store`.
     """
+    store = store or _model_dir(spark, root)
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
     prep = prep or MD.fit_preparation(train)
@@ -127,14 +129,14 @@ def fit_and_register(spark: SparkSession, root: str, split: DataFrame, family: s
         metrics = MD.classifier_metrics(scored, target)
         metrics["auc"] = E.auc_value(scored.select(F.col(target).alias("y"), "p"), "y", "p")
     version = _version()
-    path = _model_dir(spark, root, "store", family, target, version)
+    path = f"{store}/store/{family}/{target}/{version}"
     model.write().overwrite().save(path)
     row = {"family": family, "target": target, "version": version, "path": path, "params": json.dumps(params or {})}
     for k in ("test_rows", "accuracy", "precision", "recall", "f1", "auc", "mae", "rmse", "r2"):
         row[k] = metrics.get(k)
     # one small table per registered version, so concurrent fits never share an output folder
     reg = spark.createDataFrame([row], REGISTRY_SCHEMA).coalesce(1)
-    sinks.write_parquet(reg, _model_dir(spark, root, "registry", f"{family}-{target}-{version}"))
+    sinks.write_parquet(reg, f"{store}/registry/{family}-{target}-{version}")
     return row
 
 
