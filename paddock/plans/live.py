@@ -22,10 +22,10 @@ def load_live_tables(spark: SparkSession, root: str, store: str) -> dict[str, st
     sessions = t.sessions
     keys = sessions.select("session_key")
     paths = {}
-    sinks.overwrite_partitions(spark, sessions, f"{store}/sessions", ["session_key"])
+    sinks.overwrite_partitions(spark, sinks.by_partition(sessions, ["session_key"]), f"{store}/sessions", ["session_key"])
     paths["sessions"] = f"{store}/sessions"
     for name in ("live_laps", "car_samples"):
-        rows = t[name].distinct()
+        rows = sinks.by_partition(t[name], ["session_key"]).distinct()
         sinks.overwrite_partitions(spark, rows.join(keys, "session_key", "left_semi"), f"{store}/{name}",
                                    ["session_key"])
         sinks.write_parquet(rows.join(keys, "session_key", "left_anti"), f"{store}/{name}_quarantine")

@@ -21,3 +21,16 @@ def test_live_load_is_idempotent(spark, small):
     a = sorted(map(tuple, live.ingest_live_session(spark, small, store).collect()))
     b = sorted(map(tuple, live.ingest_live_session(spark, small, store).collect()))
     assert a == b
+
+
+def test_each_session_is_stored_in_one_file(spark, small, tmp_path):
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        live.load_live_tables(spark, small, str(tmp_path))
+    finally:
+        spark.conf.set(coalesce, before)
+    for table in ("sessions", "live_laps", "car_samples"):
+        files = [len(list(d.glob("*.parquet"))) for d in (tmp_path / table).glob("session_key=*")]
+        assert files and set(files) == {1}
