@@ -27,10 +27,10 @@ def store_new_rows(spark: SparkSession, batch: DataFrame, store: str, partition_
         stored = spark.read.parquet(store).join(touched, partition_col, "left_semi").select(*rows.columns)
         rows = sinks.null_safe_anti(rows, stored)
     rows = rows.select(*batch.columns)
-    sinks.append_rows(rows, store, [partition_col])
+    sinks.append_rows(sinks.by_partition(rows, [partition_col]), store, [partition_col])
 
 
-def run_stream(spark: SparkSession, source: str, store: str, checkpoint: str, files_per_trigger: int = 1) -> None:
+def run_stream(spark: SparkSession, source: str, store: str, checkpoint: str, files_per_trigger: int | None = None) -> None:
     """Consume everything available in ``source`` into ``store`` and stop (resumable)."""
     stream = read_stream(spark, source, files_per_trigger)
     q = (stream.writeStream.foreachBatch(lambda df, _id: store_new_rows(spark, df, store))

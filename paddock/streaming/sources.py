@@ -12,8 +12,15 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return path[:-1] + f"[{path[-1]}]" if status.isFile() else path
 
 
-def read_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
-    """Stream the Parquet files of a table in file order, with the table's own schema."""
+BATCH_BYTES = 256 << 20
+
+
+def read_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the Parquet files of a table in file order, with the table's own schema.
+
+    A batch takes in files of about BATCH_BYTES, as each one costs the same few
+    seconds however small it is, or the given number of files.
+    """
     schema = spark.read.parquet(path).schema
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(stream_path(spark, path)))
+    limit = ("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(schema).option(*limit).parquet(stream_path(spark, path))

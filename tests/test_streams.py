@@ -25,6 +25,15 @@ def test_car_sample_stream_equals_batch_and_survives_restart(spark, small):
     assert stored.exceptAll(batch).count() == 0
 
 
+def test_small_files_share_a_batch_and_sessions_get_one_file(spark, tmp_path):
+    rows = spark.range(600).selectExpr("id % 15 AS session_key", "id AS rpm")
+    rows.repartition(6).write.parquet(str(tmp_path / "car_samples.parquet"))
+    SC.run_stream(spark, str(tmp_path / "car_samples.parquet"), str(tmp_path / "store"), str(tmp_path / "ckpt"))
+    assert [p.name for p in (tmp_path / "ckpt" / "commits").glob("[0-9]*")] == ["0"]
+    assert [len(list(d.glob("*.parquet"))) for d in (tmp_path / "store").glob("session_key=*")] == [1] * 15
+    assert spark.read.parquet(str(tmp_path / "store")).count() == 600
+
+
 def test_admission_stream_equals_batch(spark, small):
     d = _fresh()
     kw = dict(key_cols=["user_id", "event_type"], order_cols=["event_id", "value", "props"],
