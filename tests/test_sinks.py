@@ -55,3 +55,15 @@ def test_overwrite_does_not_depend_on_the_session(spark, tmp_path):
             assert [r.year for r in spark.read.parquet(path).collect()] == [2022]
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
+
+
+def _files_per_partition(table):
+    return {d.name: len(list(d.glob("*.parquet"))) for d in table.glob("*=*")}
+
+
+def test_upsert_writes_one_file_per_partition(spark, tmp_path):
+    rows = spark.range(400).selectExpr("id AS k", "id % 20 AS part", "id * 2 AS v").repartition(8)
+    for _ in range(2):
+        sinks.upsert(spark, rows, str(tmp_path / "t"), ["k"], ["part"])
+        assert _files_per_partition(tmp_path / "t") == {f"part={k}": 1 for k in range(20)}
+        assert spark.read.parquet(str(tmp_path / "t")).count() == 400
