@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from paddock.operators import modeling as MD
 from paddock.plans import models as M
+from paddock.plans import streams
 
 
 @pytest.fixture(scope="module")
@@ -82,3 +83,20 @@ def test_boosted_classifiers_beat_chance(spark, medium):
     from paddock.plans import models
     rows = models.train_boosted_classifier(spark, medium).collect()
     assert rows and all(r["auc"] > 0.6 for r in rows)
+
+
+@pytest.mark.parametrize("job, read", [
+    (M.race_ranking, [MD.WINNER_MODEL]),
+    (M.score_entries, MD.ALL_MODELS), (M.compare_models, MD.ALL_MODELS)])
+def test_jobs_fit_the_models_they_read_and_no_others(spark, small, monkeypatch, job, read):
+    class Asked(Exception):
+        pass
+
+    def ask(spark, root, models):
+        raise Asked(set(models))
+
+    monkeypatch.setattr(M, "registry", lambda *_: None)
+    monkeypatch.setattr(M, "fit_many", ask)
+    with pytest.raises(Asked) as asked:
+        job(spark, small)
+    assert asked.value.args[0] == set(read)
