@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.operators import admission as AD
+from paddock.operators import modeling as MD
 from paddock.plans import models as M
 from paddock.session import store_tag, work_dir
 from paddock.sources import sinks
@@ -49,7 +50,7 @@ SELECT session_key, driver_number, laps, best_lap, best_lap_number, best_lap - m
 
 def stream_scoring(spark: SparkSession, root: str) -> DataFrame:
     """Answer a stream of (race_id, driver_id) requests, read from qualifying, with the boosted winner model."""
-    entry = M.latest_models(spark, root)[("boosted_trees", "is_winner")]
+    entry = M.latest_models(spark, root, needed=[MD.WINNER_MODEL])[MD.WINNER_MODEL]
     model = M._load(entry)
     features_path = _dir(spark, root, "scoring", "features")
     if not sinks.table_exists(spark, features_path):

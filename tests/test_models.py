@@ -88,7 +88,7 @@ def test_boosted_classifiers_beat_chance(spark, medium):
 @pytest.mark.parametrize("job, read", [
     (M.feature_importance, MD.CLASSIFIERS), (M.feature_contributions, MD.CLASSIFIERS), (M.race_ranking, [MD.WINNER_MODEL]),
     (M.race_leaderboard, [MD.WINNER_MODEL]), (M.shap_values, [MD.WINNER_MODEL]), (M.shap_global_ranking, [MD.WINNER_MODEL]),
-    (M.score_entries, MD.ALL_MODELS), (M.compare_models, MD.ALL_MODELS)])
+    (streams.stream_scoring, [MD.WINNER_MODEL]), (M.score_entries, MD.ALL_MODELS), (M.compare_models, MD.ALL_MODELS)])
 def test_jobs_fit_the_models_they_read_and_no_others(spark, small, monkeypatch, job, read):
     class Asked(Exception):
         pass
