@@ -77,8 +77,9 @@ def load_telemetry_summary(spark: SparkSession, root: str, store: str | None = N
     sinks.write_parquet(found.where(~known), f"{store}/quarantine")
     once = dedup_keep_last(found.where(known), TELEMETRY_KEY, ["session_key", "driver_number"])
     tyred, tyred_path = sinks.stage(spark, TM.with_tyres(once, t.races, t.timing_laps), store)
-    sinks.upsert(spark, TM.fill_telemetry(tyred).select(*TELEMETRY_COLUMNS, "year"), f"{store}/laps", TELEMETRY_KEY, ["year"])
-    for own in (path, tyred_path):
+    filled, filled_path = sinks.stage(spark, TM.fill_within_groups(tyred), store)
+    sinks.upsert(spark, TM.fill_with_medians(filled).select(*TELEMETRY_COLUMNS, "year"), f"{store}/laps", TELEMETRY_KEY, ["year"])
+    for own in (path, tyred_path, filled_path):
         sinks.remove_own(spark, own)
     return spark.read.parquet(f"{store}/laps").select(*TELEMETRY_COLUMNS)
 

@@ -1,5 +1,6 @@
 """Championship tables, drift, season replay and stored telemetry."""
 
+import datetime
 import os
 import tempfile
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from conftest import check_against_sql
 from paddock.operators import championship as CH
 from paddock.operators.statistics import distribution_shift
+from paddock.operators.telemetry import assign_samples_to_laps
 from paddock.plans import backtest, live, models, reports
 
 
@@ -73,3 +75,29 @@ def test_stored_telemetry_matches_sql_on_every_run(spark, medium):
     store = os.path.join(tempfile.mkdtemp(prefix="paddock-telemetry-", dir=os.environ.get("TMPDIR", "/tmp")), "store")
     for _ in range(2):
         check_against_sql(live.load_telemetry_summary(spark, medium, store), medium, live.LOAD_TELEMETRY_SUMMARY_SQL, live.TELEMETRY_KEY)
+
+
+def test_column_medians_of_telemetry_read_stored_laps(spark, small, tmp_path, monkeypatch):
+    plans = []
+
+    def noted(laps):
+        plans.append(laps._jdf.queryExecution().executedPlan().toString())
+        return fill(laps)
+
+    fill = live.TM.fill_with_medians
+    monkeypatch.setattr(live.TM, "fill_with_medians", noted)
+    live.load_telemetry_summary(spark, small, str(tmp_path / "store"))
+    assert len(plans) == 1 and "Scan parquet" in plans[0] and "Exchange" not in plans[0]
+
+
+def test_samples_are_shuffled_once_to_find_their_laps(spark):
+    at = [datetime.datetime(2024, 5, 1, 12, 0, s) for s in range(10)]
+    laps = spark.createDataFrame([(1, 44, 1, at[0]), (1, 44, 2, at[5])], "session_key long, driver_number int, lap_number int, date_start timestamp")
+    sessions = spark.createDataFrame([(1, at[9])], "session_key long, date_end timestamp")
+    rows = [(at[1], 0, 3), (at[2], 100, 3), (at[2], 100, 3), (at[4], 100, 4), (at[5], 100, 4), (at[6], None, None), (at[7], 100, 5), (at[9], 0, 5)]
+    samples = spark.createDataFrame([(1, 44, t, 9000, 200, gear, 50, brake, 0) for t, brake, gear in rows],
+                                    "session_key long, driver_number int, date timestamp, rpm int, speed int, n_gear int, throttle int, brake int, drs int")
+    found = assign_samples_to_laps(laps, samples, F.broadcast(sessions))
+    got = found.groupBy("lap_number").agg(F.count("*"), F.count_if("_brake_onset"), F.count_if("_gear_change")).orderBy("lap_number").collect()
+    assert [tuple(r) for r in got] == [(1, 3, 1, 1), (2, 3, 1, 0)]
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
