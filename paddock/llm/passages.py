@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.corpus import cut_lineage, documents, salted_join, text_key
+from paddock.llm.corpus import documents, salted_join, stored, text_key
 from paddock.llm.words import WORD_BASE, Texts, covered, slices, stretch_hashes, words
 
 WINDOW = 50
@@ -127,14 +127,16 @@ def drop_repeated_passages(docs: DataFrame, width: int = WINDOW) -> DataFrame:
     `kept_text` (the other words, joined by one space).  A NULL text has no
     words; rows that share a doc_id, or have none, never remove from each other.
     """
-    runs = cut_lineage(docs.select("doc_id", text_key(F.col("text")).alias("text_key"), F.explode(window_runs(F.col("text"), width)).alias("run"))
-                       .select("doc_id", "text_key", "run.*"))
-    contents = runs.groupBy("anchor", "content").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("n"))
-    anchors = contents.groupBy("anchor").agg(F.count("*").alias("contents"))
-    recurring = (contents.join(anchors, "anchor").where("n > 1 or contents > 1")
-                 .select("anchor", "content", "first_doc", (F.col("contents") > 1).alias("varied")))
-    settled = cut_lineage(salted_join(runs, recurring, ["anchor", "content"], F.xxhash64("doc_id", "start"))
-                          .where("first_doc < doc_id or varied").select("doc_id", "text_key", "start", "windows", (F.col("first_doc") < F.col("doc_id")).alias("gone")))
+    runs = stored(docs.select("doc_id", text_key(F.col("text")).alias("text_key"), F.explode(window_runs(F.col("text"), width)).alias("run"))
+                  .select("doc_id", "text_key", "run.*"))
+    # Most runs are alone with their representative: one count by that leaves few to look at again.
+    anchors = (runs.groupBy("anchor").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("varied"))
+               .where("n > 1").drop("n"))
+    recurring = stored(salted_join(runs, anchors, ["anchor"], F.xxhash64("doc_id", "start")).where("first_doc < doc_id or varied"))
+    contents = recurring.where("varied").groupBy("anchor", "content").agg(F.min("doc_id").alias("first_doc"))
+    varied = salted_join(recurring.where("varied").drop("first_doc"), contents, ["anchor", "content"], F.xxhash64("doc_id", "start"))
+    settled = stored(recurring.where("not varied").unionByName(varied).select(
+        "doc_id", "text_key", "start", "windows", (F.col("first_doc") < F.col("doc_id")).alias("gone")))
 
     rows = docs.select("doc_id", "text", text_key(F.col("text")).alias("text_key"))
     unsure = settled.where("not coalesce(gone, false)").groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "windows")).alias("runs"))

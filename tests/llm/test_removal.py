@@ -79,6 +79,15 @@ def groups_by_brute_force(rows, width, percent):
     return sorted((i, len(sets[i]), name[i]) for i in sets)
 
 
+def test_runs_of_windows_are_shuffled_twice_at_most(table, monkeypatch):
+    plans, store = [], passages.stored
+    monkeypatch.setattr(passages, "stored", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or store(df))
+    rows = [(1, prose(1, 80)), (2, f"{prose(1, 80)} {prose(2, 60)}"), (3, prose(3, 80))]
+    assert rows_of(passages.drop_repeated_passages(table(rows)), "document.doc_id", "n_removed") == [(1, 0), (2, 80), (3, 0)]
+    # once to count representatives, once to join the runs with those that recur, whose counts are shuffled too
+    assert plans[1].count("Exchange hashpartitioning") <= 3
+
+
 def test_near_copies_match_brute_force(table):
     rng, rows = random.Random(5), []
     for group in range(4):
