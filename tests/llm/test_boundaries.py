@@ -23,6 +23,18 @@ def test_capitals_with_combining_marks_before_punctuation(spark):
     assert got == [np.array(plain.encode(t, add_special_tokens=False).ids + [tokens.END_OF_TEXT], "<u4").tobytes() for t in texts]
 
 
+def test_accented_words_and_a_full_cache_keep_their_ids(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHED_WORDS", 16)
+    ids = tokens.WordIds(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
+    # made-up words, and a frequent one between them
+    words = [w for k, c in enumerate("ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿÀÉÞŸẞªµ÷") for w in ("the", f"x{c}y{'abcdefg'[k % 7]}", f"{c}", f"{c}ON,")]
+    encoded, encode = [], ids.encoded
+    monkeypatch.setattr(ids, "encoded", lambda word: encoded.append(word) or encode(word))
+    for word in words:
+        assert ids[word.encode()] == np.array(ids.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes(), word
+    assert encoded.count(b"the") == 1
+
+
 def test_a_missing_id_is_no_other_id(spark, table):
     item = " ".join(f"word{k}" for k in range(30))
     found = benchmarks.find_leaks(table([(None, item), (-1, item), (0, item)]), spark.createDataFrame([(5, item)], "item_id long, text string"))
