@@ -66,6 +66,12 @@ def test_tuning_picks_the_best_validation_auc(spark, small, split):
     assert fit_rows.agg(F.max("row_number")).first()[0] < valid.agg(F.min("row_number")).first()[0]
 
 
+def test_training_uses_no_more_tasks_than_cores_until_they_are_full(spark):
+    rows, cores = spark.range(0, 100, 1, 50), spark.sparkContext.defaultParallelism
+    tasks = [MD.in_full_tasks(rows, n).rdd.getNumPartitions() for n in (0, 20_001, 900_000, 10_000_000)]
+    assert tasks == [1, 2, cores, 20]
+
+
 def test_boosting_prefix_equals_shorter_run(spark, small, split):
     """The first k trees of a longer boosted run are the model a k-round run fits."""
     fit_rows, valid = M.validation_split(split)
